@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import breakdowns, customers, kpis
+from tillroll.operators import approx, breakdowns, customers, kpis, profiling, stats
 from tillroll.sources.tables import read_purchases
 
 
@@ -121,3 +121,84 @@ def clv_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_clv_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.top_clv_segments(_purchases(spark, data_dir), k=5)
+
+
+# Profiling
+
+
+def table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.table_schema(_purchases(spark, data_dir))
+
+
+def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.dataset_overview(_purchases(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_counts(_purchases(spark, data_dir))
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_rows(_purchases(spark, data_dir))
+
+
+def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.data_quality_profile(_purchases(spark, data_dir))
+
+
+# Statistics and outliers
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.numeric_summary(_purchases(spark, data_dir))
+
+
+def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.iqr_bounds(_purchases(spark, data_dir))
+
+
+def pearson_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.pearson_skewness(_purchases(spark, data_dir))
+
+
+def statistical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.statistical_summary(_purchases(spark, data_dir))
+
+
+def iqr_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.iqr_outlier_flags(_purchases(spark, data_dir))
+
+
+def zscore_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.zscore_outlier_flags(_purchases(spark, data_dir))
+
+
+def iqr_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.iqr_outlier_rates(_purchases(spark, data_dir))
+
+
+def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.outlier_report(_purchases(spark, data_dir))
+
+
+def flagged_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.flagged_outliers(_purchases(spark, data_dir))
+
+
+# Approximate statistics
+
+
+def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_numeric_summary(_purchases(spark, data_dir))
+
+
+def approx_total_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_total_customers(_purchases(spark, data_dir))
+
+
+def approx_iqr_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_iqr_outlier_rates(_purchases(spark, data_dir))
+
+
+def approx_pearson_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_pearson_skewness(_purchases(spark, data_dir))
