@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, breakdowns, customers, kpis, profiling, stats
-from tillroll.sources.tables import read_purchases
+from tillroll.operators import approx, breakdowns, customers, kpis, profiling, selections, stats
+from tillroll.sources.tables import read_page_slices, read_purchases, read_saved_filters
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,3 +202,30 @@ def approx_iqr_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pearson_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_pearson_skewness(_purchases(spark, data_dir))
+
+
+# Dashboard selections and page slices
+
+
+def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selections.filter_options(_purchases(spark, data_dir))
+
+
+def filter_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selections.filter_sales(_purchases(spark, data_dir), read_saved_filters(spark, data_dir))
+
+
+def slice_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selections.slice_sales(_purchases(spark, data_dir), read_page_slices(spark, data_dir))
+
+
+def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selections.filtered_kpis(_purchases(spark, data_dir), read_saved_filters(spark, data_dir))
+
+
+def filtered_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selections.filtered_breakdowns(_purchases(spark, data_dir), read_saved_filters(spark, data_dir))
+
+
+def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selections.slice_kpis(_purchases(spark, data_dir), read_page_slices(spark, data_dir))
