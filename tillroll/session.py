@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -69,3 +70,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The stable output folder of one job over one source folder.
+
+    Repeated runs of a job over the same source share it, so publishing
+    replaces the earlier run's tables and incremental jobs resume from the
+    runs they already recorded.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/tillroll-jobs/{job}/{digest}"

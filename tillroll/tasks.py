@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, breakdowns, customers, kpis, profiling, selections, stats
-from tillroll.sources.tables import read_page_slices, read_purchases, read_saved_filters
+from tillroll.operators.ingest import enrich_flags as _enrich_flags
+from tillroll.operators.ingest import normalize_sales as _normalize_sales
+from tillroll.plans import publish, report, upsert
+from tillroll.session import job_folder
+from tillroll.sources.csv_drops import csv_ingest as _csv_ingest
+from tillroll.sources.tables import read_page_slices, read_purchase_files, read_purchases, read_saved_filters
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,3 +234,57 @@ def filtered_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.slice_kpis(_purchases(spark, data_dir), read_page_slices(spark, data_dir))
+
+
+# Loading CSV drop files
+
+
+def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text rows of every accepted drop file (rejections via the library call)."""
+    return _csv_ingest(read_purchase_files(spark, data_dir)).rows
+
+
+def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of every drop file that parses and casts cleanly."""
+    return _normalize_sales(_csv_ingest(read_purchase_files(spark, data_dir))).rows
+
+
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload all drop files, replace the published tables, return the clean one."""
+    out = job_folder(spark, "publish_tables", data_dir)
+    return publish.publish_tables(spark, read_purchase_files(spark, data_dir), out).clean
+
+
+def incremental_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append drop files not loaded before; return the clean table so far."""
+    store = job_folder(spark, "incremental_publish", data_dir)
+    publish.incremental_publish_run(spark, read_purchase_files(spark, data_dir), store)
+    return publish.clean_table(spark, store)
+
+
+def enrich_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _enrich_flags(_purchases(spark, data_dir))
+
+
+# Jobs that write results
+
+
+def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_folder(spark, "executive_report", data_dir)
+    return report.executive_report(spark, _purchases(spark, data_dir), out)
+
+
+def business_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_folder(spark, "business_analysis_run", data_dir)
+    return report.business_analysis_run(spark, _purchases(spark, data_dir), out)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.dashboard_panels(_purchases(spark, data_dir), read_saved_filters(spark, data_dir))
+
+
+def customer_value_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge newly arrived rows into the stored per-customer table; return it."""
+    store = job_folder(spark, "customer_value_upsert", data_dir)
+    upsert.customer_value_upsert_run(spark, _purchases(spark, data_dir), store)
+    return upsert.current_customer_value(spark, store)
