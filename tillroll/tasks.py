@@ -16,7 +16,15 @@ from tillroll.operators.ingest import normalize_sales as _normalize_sales
 from tillroll.plans import publish, report, upsert
 from tillroll.session import job_folder
 from tillroll.sources.csv_drops import csv_ingest as _csv_ingest
-from tillroll.sources.tables import read_page_slices, read_purchase_files, read_purchases, read_saved_filters
+from tillroll.sources.tables import (
+    read_page_slices,
+    read_purchase_files,
+    read_purchases,
+    read_saved_filters,
+)
+from tillroll.streaming import breakdowns as stream_breakdowns
+from tillroll.streaming import files as stream_files
+from tillroll.streaming import kpis as stream_kpis
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,3 +296,29 @@ def customer_value_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_folder(spark, "customer_value_upsert", data_dir)
     upsert.customer_value_upsert_run(spark, _purchases(spark, data_dir), store)
     return upsert.current_customer_value(spark, store)
+
+
+# Streaming jobs: each call processes what has arrived since the last call
+# (all of it the first time) and returns the current result.
+
+
+def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = job_folder(spark, "stream_kpi_summary", data_dir)
+    return stream_kpis.stream_kpi_summary(spark, data_dir, "purchases.parquet", store)
+
+
+def stream_sales_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = job_folder(spark, "stream_sales_breakdowns", data_dir)
+    return stream_breakdowns.stream_sales_breakdowns(spark, data_dir, "purchases.parquet", store)
+
+
+def stream_filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = job_folder(spark, "stream_filtered_kpis", data_dir)
+    return stream_kpis.stream_filtered_kpis(
+        spark, data_dir, "purchases.parquet", read_saved_filters(spark, data_dir), store
+    )
+
+
+def stream_publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = job_folder(spark, "stream_publish_files", data_dir)
+    return stream_files.stream_publish_files(spark, data_dir, "purchase_files.parquet", store)
