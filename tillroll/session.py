@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -48,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this setting names storage every executor can reach, so
     written tables and streaming checkpoints survive the loss of any machine.
     Only when the session has none (a laptop or a test) is a fresh local
-    folder made and registered as the checkpoint folder.
+    folder made and registered as the context's checkpoint folder.
     """
     root = None
     try:
@@ -56,14 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     except Exception:
         root = None
     if not root:
-        try:
-            root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        except Exception:
-            root = None
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tillroll-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        registered = spark.sparkContext.getCheckpointDir()
+        if registered:
+            root = registered
+        else:
+            root = tempfile.mkdtemp(prefix="tillroll-")
+            spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

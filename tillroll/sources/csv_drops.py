@@ -28,8 +28,10 @@ from tillroll.schema import SOURCE_HEADERS
 
 # One field per match, each preceded by its delimiter (the line is parsed
 # with a leading comma, so no match is ever empty): a quoted field that ends
-# at a comma or the line end, or else everything up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# at a comma or the line end, or else everything up to the next comma.  The
+# possessive quantifiers take whole runs of unquoted characters at once, so
+# the regex engine's recursion depth does not grow with the field length.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 
 Ingested = namedtuple("Ingested", ["rows", "rejected"])
 
