@@ -107,7 +107,13 @@ def selection_matches(combos: DataFrame, constraints: DataFrame, dims: list[str]
     slices) treat them as "all rows" separately.
     """
     need = constraints.groupBy("sel_id").agg(F.countDistinct("dimension").alias("need"))
-    stacked = combos.select(
+    # Each combination fans out into one row per matching constraint, many
+    # times its own size, so spread the (small) combination table over several
+    # tasks per core first.  Hash-partitioning on the dimensions also places
+    # every hit of a combination in one partition, so counting hits per
+    # (combination, selection) needs no further shuffle.
+    spread = combos.repartition(4 * combos.sparkSession.sparkContext.defaultParallelism, *dims)
+    stacked = spread.select(
         *dims,
         F.inline(
             F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dims])

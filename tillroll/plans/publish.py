@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tillroll.operators.ingest import enrich_flags, normalize_sales
 from tillroll.plans import storage
 from tillroll.session import fresh_folder
-from tillroll.sources.csv_drops import Ingested, bind_lines, file_rejections, header_only_rejections
+from tillroll.sources.csv_drops import Ingested, bind_lines, file_rejections
 
 Published = namedtuple("Published", ["clean", "raw", "rejected"])
 
@@ -43,15 +43,11 @@ _SEEN_SCHEMA = T.StructType(
 def _staged_load(spark: SparkSession, lines: DataFrame) -> tuple[Ingested, Ingested]:
     """Parse once into staging; return (raw ingest result, typed result)."""
     staging = fresh_folder(spark, "staging")
-    bind_lines(lines).write.mode("overwrite").parquet(f"{staging}/bound")
-    header_only_rejections(lines).write.mode("overwrite").parquet(f"{staging}/headers")
+    bound, headers = bind_lines(lines)
+    bound.write.mode("overwrite").parquet(f"{staging}/bound")
+    headers.write.mode("overwrite").parquet(f"{staging}/headers")
     bound = spark.read.parquet(f"{staging}/bound")
-    rejected = (
-        file_rejections(bound)
-        .unionByName(spark.read.parquet(f"{staging}/headers"))
-        .groupBy("file_name")
-        .agg(F.min("reason").alias("reason"))
-    )
+    rejected = file_rejections(bound, spark.read.parquet(f"{staging}/headers"))
     raw = Ingested(bound.join(rejected, "file_name", "left_anti").drop("problem"), rejected)
     return raw, normalize_sales(raw)
 
@@ -114,7 +110,8 @@ def incremental_publish_run(spark: SparkSession, lines: DataFrame, store: str) -
     raw, typed = _staged_load(spark, new_lines)
     typed.rows.write.mode("overwrite").parquet(f"{store}/clean/run_id={run_id}")
     typed.rejected.write.mode("overwrite").parquet(f"{store}/rejected/run_id={run_id}")
-    files = raw.rows.select("file_name").unionByName(raw.rejected.select("file_name")).distinct()
+    # Every file of the run is now seen, also one holding only a header line.
+    files = new_lines.select("file_name").distinct()
     status = files.join(typed.rejected, "file_name", "left").select(
         "file_name",
         F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),

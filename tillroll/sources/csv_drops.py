@@ -59,50 +59,71 @@ def _first_missing_header(header: Column) -> Column:
     return F.when(F.size(missing) > 0, F.concat(F.lit("missing column: "), missing[0]))
 
 
-def bind_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its fields bound by header name, plus ``problem``.
+def _parsed(lines: DataFrame) -> DataFrame:
+    return lines.select("file_name", "line_no", split_fields(F.col("line")).alias("fields"))
 
-    Columns: file_name, line_no, the 19 source columns as text, and
-    ``problem`` (NULL when the line itself is fine, else why its file fails).
+
+def file_headers(parsed: DataFrame) -> DataFrame:
+    """One row per file with a header line: its field count, the position of
+    every source header name (0 when absent) and a header problem, if any.
+
+    Everything that depends only on the header is worked out here, once per
+    file, rather than once per data line.
     """
-    parsed = lines.select("file_name", "line_no", split_fields(F.col("line")).alias("fields"))
-    headers = (
+    header = F.col("header")
+    return (
         parsed.where(F.col("line_no") == 1)
         .groupBy("file_name")
         .agg(F.first("fields").alias("header"))
+        .select(
+            "file_name",
+            F.size(header).alias("n_header"),
+            F.array(
+                *[F.array_position(header, F.lit(h)).cast("int") for h, _, _ in SOURCE_HEADERS]
+            ).alias("positions"),
+            _first_missing_header(header).alias("header_problem"),
+        )
     )
+
+
+def bind_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Data lines bound by header name, and the per-file header table.
+
+    The lines carry file_name, line_no, the 19 source columns as text, and
+    ``problem`` (NULL when the line is fine, else why its file fails).
+    """
+    parsed = _parsed(lines)
+    headers = file_headers(parsed)
     data = parsed.where(F.col("line_no") >= 2).join(headers, "file_name", "left")
-    n_fields, n_header = F.size("fields"), F.size("header")
+    n_fields = F.size("fields")
     problem = (
-        F.when(F.col("header").isNull(), F.lit("no header line"))
-        .when(_first_missing_header(F.col("header")).isNotNull(), _first_missing_header(F.col("header")))
+        F.when(F.col("n_header").isNull(), F.lit("no header line"))
+        .when(F.col("header_problem").isNotNull(), F.col("header_problem"))
         .when(
-            n_fields != n_header,
-            F.format_string("line %d has %d fields, header has %d", F.col("line_no"), n_fields, n_header),
+            n_fields != F.col("n_header"),
+            F.format_string("line %d has %d fields, header has %d", F.col("line_no"), n_fields, F.col("n_header")),
         )
     )
     values = []
-    for header, name, _ in SOURCE_HEADERS:
-        position = F.array_position(F.col("header"), F.lit(header)).cast("int")
+    for i, (_, name, _) in enumerate(SOURCE_HEADERS):
+        position = F.col("positions")[i]
         values.append(F.when(position > 0, F.try_element_at(F.col("fields"), position)).alias(name))
-    return data.select("file_name", "line_no", *values, problem.alias("problem"))
+    bound = data.select("file_name", "line_no", *values, problem.alias("problem"))
+    return bound, headers
 
 
-def file_rejections(bound: DataFrame) -> DataFrame:
-    """One (file_name, reason) per failing file: its first problem by line."""
-    return (
+def file_rejections(bound: DataFrame, headers: DataFrame) -> DataFrame:
+    """One (file_name, reason) per failing file: a header problem, or the
+    first bad line.  Files with only a header line count too."""
+    by_header = headers.where(F.col("header_problem").isNotNull()).select(
+        "file_name", F.col("header_problem").alias("reason")
+    )
+    by_line = (
         bound.where(F.col("problem").isNotNull())
         .groupBy("file_name")
         .agg(F.min_by("problem", "line_no").alias("reason"))
     )
-
-
-def header_only_rejections(lines: DataFrame) -> DataFrame:
-    """Files with a header line but no data lines whose header is incomplete."""
-    parsed = lines.where(F.col("line_no") == 1).select("file_name", split_fields(F.col("line")).alias("header"))
-    return parsed.select("file_name", _first_missing_header(F.col("header")).alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return by_header.unionByName(by_line).groupBy("file_name").agg(F.min("reason").alias("reason"))
 
 
 def csv_ingest(lines: DataFrame) -> Ingested:
@@ -112,9 +133,7 @@ def csv_ingest(lines: DataFrame) -> Ingested:
     data line of every accepted file; repeated lines and re-sent files keep
     their own rows.
     """
-    bound = bind_lines(lines)
-    rejected = file_rejections(bound).unionByName(header_only_rejections(lines)).groupBy("file_name").agg(
-        F.min("reason").alias("reason")
-    )
+    bound, headers = bind_lines(lines)
+    rejected = file_rejections(bound, headers)
     rows = bound.join(rejected, "file_name", "left_anti").drop("problem")
     return Ingested(rows, rejected)
