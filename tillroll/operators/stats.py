@@ -7,9 +7,10 @@ memory.  Here the numeric columns are instead folded in one scan into a
 *value-count table*: one row per (column, distinct value) with its number of
 rows, built with partial aggregation before the shuffle.  Its size is bounded
 by the number of distinct values (ages, ratings, prices in cents), not by the
-number of purchase rows.  A running count over each column's sorted values
-(a window partitioned by column, which spills to disk if it must) gives every
-value its rank range, and each quantile picks the value or the two values
+number of purchase rows.  The distinct values are then cut into ranges, each
+range gets its offset (the rows in lower ranges) from a small table, and a
+running count inside every range, each in its own task, gives every value
+its exact rank range.  Each quantile picks the value or the two values
 around rank ``p * (n - 1)`` and interpolates linearly between them.
 
 Means, population deviations and outlier counts come from the same table, so
@@ -59,48 +60,96 @@ def _interpolated(lo: Column, hi: Column, position: Column) -> Column:
     return lo + (hi - lo) * (position - F.floor(position))
 
 
+def _buckets_per_column(df: DataFrame, columns: list[NumericColumn]) -> int:
+    """Range buckets per column: a few tasks per core across all columns."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, (4 * cores) // max(1, len(columns)))
+
+
+def value_ranks(counts: DataFrame, n_buckets: int) -> DataFrame:
+    """Each distinct value with ``cum``: the non-NULL rows at or below it.
+
+    The distinct values of every column are cut into ``n_buckets`` ranges at
+    approximate quantiles of the values themselves, so the ranges hold about
+    equally many distinct values.  A bucket's offset (the rows in lower
+    buckets) comes from a table of at most columns x buckets rows, and the
+    running count inside each (column, bucket) range runs in its own task.
+    The cut points only spread the work; every rank is exact.
+    """
+    nn = F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
+    probs = [i / n_buckets for i in range(1, n_buckets)] or [0.5]
+    cuts = counts.where(F.col("v").isNotNull()).groupBy("column_name").agg(
+        F.percentile_approx("v", probs, 10_000).alias("cuts")
+    )
+    # One row per column: a bounded broadcast.
+    bucketed = counts.join(F.broadcast(cuts), "column_name", "left").select(
+        "column_name",
+        "v",
+        "cnt",
+        F.when(F.col("v").isNull(), F.lit(-1))
+        .otherwise(F.size(F.filter("cuts", lambda c: c <= F.col("v"))))
+        .alias("bucket"),
+    )
+    totals = bucketed.groupBy("column_name", "bucket").agg(F.sum(nn).alias("in_bucket"))
+    below = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "column_name", "bucket", F.coalesce(F.sum("in_bucket").over(below), F.lit(0)).alias("offset")
+    )
+    running = (
+        Window.partitionBy("column_name", "bucket")
+        .orderBy("v")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    # At most columns x buckets offsets: a bounded broadcast.
+    return bucketed.join(F.broadcast(offsets), ["column_name", "bucket"]).select(
+        "column_name", "v", "cnt", (F.col("offset") + F.sum(nn).over(running)).alias("cum")
+    )
+
+
 def column_statistics(
     df: DataFrame,
     columns: list[NumericColumn] = NUMERIC_COLUMNS,
     k: float = TUKEY_K,
     z: float = Z_THRESHOLD,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Long statistics table: one row per numeric column.
 
     Columns: column_name, rows (all rows), n (non-NULL), min, q1, median, q3,
-    max, mean, std (population), iqr, lower_fence, upper_fence, constant,
+    max, mean, std (population), constant, iqr, lower_fence, upper_fence,
     iqr_outliers, z_outliers.  Quantiles are exact and interpolated.
     """
     counts = value_counts(df, columns)
     nn = F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
-    ordered = Window.partitionBy("column_name").orderBy(F.col("v").asc_nulls_first())
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.select(
-        "column_name",
-        "v",
-        "cnt",
-        F.sum(nn).over(running).alias("cum"),
-        F.sum(nn).over(whole).alias("n"),
-        F.try_divide(F.sum(F.col("v") * F.col("cnt")).over(whole), F.sum(nn).over(whole)).alias("mu"),
-    )
-    aggs = [
+    moments = counts.groupBy("column_name").agg(
         F.sum("cnt").alias("rows"),
-        F.max("n").alias("n"),
+        F.sum(nn).alias("n"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
-        F.max("mu").alias("mean"),
-        F.try_divide(
-            F.sum(F.when(F.col("v").isNotNull(), F.col("cnt") * (F.col("v") - F.col("mu")) ** 2)),
-            F.max("n"),
-        ).alias("variance"),
-    ]
+        F.try_divide(F.sum(F.col("v") * F.col("cnt")), F.sum(nn)).alias("mean"),
+    )
+    # moments holds one row per column, so joining it back is a tiny broadcast.
+    spread = (
+        counts.join(F.broadcast(moments.select("column_name", "mean", "n")), "column_name")
+        .groupBy("column_name")
+        .agg(
+            F.try_divide(
+                F.sum(F.when(F.col("v").isNotNull(), F.col("cnt") * (F.col("v") - F.col("mean")) ** 2)),
+                F.max("n"),
+            ).alias("variance")
+        )
+    )
+    ranks = value_ranks(counts, n_buckets or _buckets_per_column(df, columns)).join(
+        F.broadcast(moments.select("column_name", "n")), "column_name"
+    )
+    picks = []
     for name, p in zip(("q1", "median", "q3"), QUARTILES):
         pos = F.lit(p) * (F.col("n") - 1)
-        aggs.append(F.min(F.when(F.col("cum") > F.floor(pos), F.col("v"))).alias(f"{name}_lo"))
-        aggs.append(F.min(F.when(F.col("cum") > F.ceil(pos), F.col("v"))).alias(f"{name}_hi"))
-    per_column = ranked.groupBy("column_name").agg(*aggs)
+        picks.append(F.min(F.when(F.col("cum") > F.floor(pos), F.col("v"))).alias(f"{name}_lo"))
+        picks.append(F.min(F.when(F.col("cum") > F.ceil(pos), F.col("v"))).alias(f"{name}_hi"))
+    quantiles = ranks.groupBy("column_name").agg(*picks)
 
+    per_column = moments.join(spread, "column_name").join(quantiles, "column_name", "left")
     quart = {}
     for name, p in zip(("q1", "median", "q3"), QUARTILES):
         pos = F.lit(p) * (F.col("n") - 1)
