@@ -8,7 +8,7 @@ import re
 
 import pyarrow.parquet as pq
 
-from tillroll.operators.ingest import normalize_sales
+from tillroll.operators.ingest import load_typed_lines, normalize_sales
 from tillroll.schema import SOURCE_HEADERS
 from tillroll.sources.csv_drops import csv_ingest
 
@@ -114,3 +114,13 @@ def test_real_drop_files_match_csv_module(spark, small_dir):
     typed = normalize_sales(ingested)
     assert sorted(tuple(r) for r in typed.rows.collect()) == sorted(exp_typed)
     assert {r.file_name for r in typed.rejected.collect()} == exp_typed_rejected
+
+
+def test_single_pass_typing_equals_two_steps(spark, small_dir):
+    for lines in (lines_frame(spark, FILES), spark.read.parquet(f"{small_dir}/purchase_files.parquet")):
+        two_steps = normalize_sales(csv_ingest(lines))
+        one_pass = load_typed_lines(lines)
+        assert sorted(tuple(r) for r in one_pass.rows.collect()) == sorted(tuple(r) for r in two_steps.rows.collect())
+        assert {r.file_name for r in one_pass.rejected.collect()} == {
+            r.file_name for r in two_steps.rejected.collect()
+        }

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import yes_flag
 from tillroll.schema import SOURCE_HEADERS
-from tillroll.sources.csv_drops import Ingested
+from tillroll.sources.csv_drops import Ingested, bind_lines, file_rejections
 
 DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 
@@ -41,6 +41,18 @@ def _cast_problem(column: str, spark_type: str):
     )
 
 
+def _cast_problems():
+    return F.coalesce(*[_cast_problem(c, t) for c, t in NUMERIC_TYPES.items()])
+
+
+def _typed_columns():
+    return [
+        "file_name",
+        "line_no",
+        *[_typed(name, t).alias(name) if t != "string" else F.col(name) for _, name, t in SOURCE_HEADERS],
+    ]
+
+
 def normalize_sales(ingested: Ingested) -> Ingested:
     """Cast parsed rows to the typed purchase schema, rejecting whole files.
 
@@ -48,25 +60,35 @@ def normalize_sales(ingested: Ingested) -> Ingested:
     purchase_amount and review_rating double, text columns as written) and
     every rejected file, from parsing or from casting, with a reason.
     """
-    rows = ingested.rows
-    problem = F.coalesce(*[_cast_problem(c, t) for c, t in NUMERIC_TYPES.items()])
-    checked = rows.withColumn("problem", problem)
+    checked = ingested.rows.withColumn("problem", _cast_problems())
     cast_rejected = (
         checked.where(F.col("problem").isNotNull())
         .groupBy("file_name")
         .agg(F.min_by("problem", "line_no").alias("reason"))
     )
-    typed = checked.join(cast_rejected, "file_name", "left_anti").select(
-        "file_name",
-        "line_no",
-        *[
-            _typed(name, t).alias(name) if t != "string" else F.col(name)
-            for _, name, t in SOURCE_HEADERS
-        ],
-    )
+    typed = checked.join(cast_rejected, "file_name", "left_anti").select(*_typed_columns())
     return Ingested(typed, ingested.rejected.unionByName(cast_rejected))
 
 
+def load_typed(bound: DataFrame, headers: DataFrame) -> Ingested:
+    """Typed rows and rejected files straight from header-bound lines.
+
+    Same result as ``normalize_sales(csv_ingest(...))``, in one pass: parse
+    and cast problems are judged together per line, so each file is decided
+    by a single aggregate and a single anti-join.
+    """
+    checked = bound.withColumn("problem", F.coalesce(F.col("problem"), _cast_problems()))
+    rejected = file_rejections(checked, headers)
+    typed = checked.join(rejected, "file_name", "left_anti").select(*_typed_columns())
+    return Ingested(typed, rejected)
+
+
+def load_typed_lines(lines: DataFrame) -> Ingested:
+    """Typed rows and rejected files of raw drop-file lines."""
+    bound, headers = bind_lines(lines)
+    return load_typed(bound, headers)
+
+
 def enrich_flags(df: DataFrame) -> DataFrame:
     """All columns plus is_subscribed, discount_flag and promo_flag (0/1).
 

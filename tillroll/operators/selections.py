@@ -130,17 +130,29 @@ def selection_matches(combos: DataFrame, constraints: DataFrame, dims: list[str]
     return hits.join(need, "sel_id").where(F.col("got") == F.col("need")).select(*dims, "sel_id")
 
 
-def _kept_customer_totals(df: DataFrame, constraints: DataFrame, dims: list[str]) -> DataFrame:
-    """(sel_id, customer_id, rows, amount_sum, amount_count) over kept rows."""
-    per_combo = df.groupBy(*dims, "customer_id").agg(
+def kept_totals(df: DataFrame, constraints: DataFrame, dims: list[str], keys: list[str] = ()) -> DataFrame:
+    """(sel_id, dims..., keys..., rows, amount_sum, amount_count) over kept rows.
+
+    Rows are pre-aggregated per combination (and extra ``keys``) before they
+    meet the matched combinations, so the join sees aggregates, not rows.
+    """
+    per_combo = df.groupBy(*dims, *keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(AMOUNT).alias("amount_sum"),
         F.count(AMOUNT).alias("amount_count"),
     )
     combos = per_combo.select(*dims).distinct()
     matches = selection_matches(combos, constraints, dims)
-    joined = _join_kept(per_combo, matches, dims)
-    return joined.groupBy("sel_id", "customer_id").agg(
+    return _join_kept(per_combo, matches, dims)
+
+
+def _kept_customer_totals(df: DataFrame, constraints: DataFrame, dims: list[str]) -> DataFrame:
+    """(sel_id, customer_id, rows, amount_sum, amount_count) over kept rows."""
+    return _per_selection_customer(kept_totals(df, constraints, dims, ["customer_id"]))
+
+
+def _per_selection_customer(kept: DataFrame) -> DataFrame:
+    return kept.groupBy("sel_id", "customer_id").agg(
         F.sum("rows").alias("rows"),
         F.sum("amount_sum").alias("amount_sum"),
         F.sum("amount_count").alias("amount_count"),
@@ -148,7 +160,10 @@ def _kept_customer_totals(df: DataFrame, constraints: DataFrame, dims: list[str]
 
 
 def _kpis_per_selection(df: DataFrame, constraints: DataFrame, dims: list[str], all_ids: DataFrame) -> DataFrame:
-    per_customer = _kept_customer_totals(df, constraints, dims)
+    return _zero_filled_kpis(_kept_customer_totals(df, constraints, dims), all_ids)
+
+
+def _zero_filled_kpis(per_customer: DataFrame, all_ids: DataFrame) -> DataFrame:
     kpis = _kpis_from_customers(per_customer, zero_fill=False, group_keys=["sel_id"])
     return all_ids.join(kpis, "sel_id", "left").select(
         "sel_id",
@@ -176,29 +191,43 @@ BREAKDOWNS = {
 }
 
 
-def filtered_breakdowns(df: DataFrame, saved_filters: DataFrame, dims: list[str] = FILTER_DIMENSIONS) -> DataFrame:
-    """Revenue by location, size and color, category and season per saved selection.
-
-    One grouping-sets aggregate computes all four breakdowns; its grouping id
-    names the breakdown and tells a real NULL group from an unused column.
-    """
-    constraints = saved_filter_constraints(saved_filters)
-    per_combo = df.groupBy(*dims).agg(F.sum(AMOUNT).alias("sales"))
-    matches = selection_matches(per_combo.select(*dims), constraints, dims)
-    kept = _join_kept(per_combo, matches, dims).select("sel_id", *dims, "sales")
+def _breakdowns_from_kept(kept: DataFrame) -> DataFrame:
     cols = ["location", "size", "color", "category", "season"]
     sets = [[F.col("sel_id")] + [F.col(c) for c in group] for group in BREAKDOWNS.values()]
     grouped = kept.groupingSets(sets, "sel_id", *cols).agg(
-        F.sum("sales").alias("sales"), F.grouping_id().alias("gid")
+        F.sum("amount_sum").alias("sales"), F.grouping_id().alias("gid")
     )
     label = None
     for name, group in BREAKDOWNS.items():
         gid = sum(1 << (len(cols) - 1 - cols.index(c)) for c in cols if c not in group)
         cond = F.col("gid") == F.lit(gid)
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    return grouped.select(
-        F.col("sel_id").alias("filter_id"), label.alias("breakdown"), *cols, "sales"
-    )
+    return grouped.select(F.col("sel_id").alias("filter_id"), label.alias("breakdown"), *cols, "sales")
+
+
+def filtered_breakdowns(df: DataFrame, saved_filters: DataFrame, dims: list[str] = FILTER_DIMENSIONS) -> DataFrame:
+    """Revenue by location, size and color, category and season per saved selection.
+
+    One grouping-sets aggregate computes all four breakdowns; its grouping id
+    names the breakdown and tells a real NULL group from an unused column.
+    """
+    kept = kept_totals(df, saved_filter_constraints(saved_filters), dims)
+    return _breakdowns_from_kept(kept)
+
+
+def selection_panels(
+    df: DataFrame, saved_filters: DataFrame, dims: list[str] = FILTER_DIMENSIONS
+) -> tuple[DataFrame, DataFrame]:
+    """(filtered_kpis, filtered_breakdowns) from one shared matching pass.
+
+    Both come from the same kept (selection, combination, customer) totals,
+    so a plan that uses both matches the selections once.
+    """
+    constraints = saved_filter_constraints(saved_filters)
+    kept = kept_totals(df, constraints, dims, ["customer_id"])
+    ids = constraints.select("sel_id").distinct()
+    kpis = _zero_filled_kpis(_per_selection_customer(kept), ids).withColumnRenamed("sel_id", "filter_id")
+    return kpis, _breakdowns_from_kept(kept)
 
 
 def _smallest(ids: DataFrame, key: str) -> DataFrame:

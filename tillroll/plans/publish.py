@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.ingest import enrich_flags, normalize_sales
+from tillroll.operators.ingest import enrich_flags, load_typed
 from tillroll.plans import storage
 from tillroll.session import fresh_folder
 from tillroll.sources.csv_drops import Ingested, bind_lines, file_rejections
@@ -47,9 +47,10 @@ def _staged_load(spark: SparkSession, lines: DataFrame) -> tuple[Ingested, Inges
     bound.write.mode("overwrite").parquet(f"{staging}/bound")
     headers.write.mode("overwrite").parquet(f"{staging}/headers")
     bound = spark.read.parquet(f"{staging}/bound")
-    rejected = file_rejections(bound, spark.read.parquet(f"{staging}/headers"))
+    headers = spark.read.parquet(f"{staging}/headers")
+    rejected = file_rejections(bound, headers)
     raw = Ingested(bound.join(rejected, "file_name", "left_anti").drop("problem"), rejected)
-    return raw, normalize_sales(raw)
+    return raw, load_typed(bound, headers)
 
 
 def publish_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> Published:

@@ -131,7 +131,7 @@ def dashboard_panels(df: DataFrame, saved_filters: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("value_num"),
         F.col("value").alias("value_text"),
     )
-    kpi = selections.filtered_kpis(df, saved_filters)
+    kpi, breakdowns_by_filter = selections.selection_panels(df, saved_filters)
     kpi_long = kpi.select(
         "filter_id",
         F.inline(
@@ -146,7 +146,7 @@ def dashboard_panels(df: DataFrame, saved_filters: DataFrame) -> DataFrame:
         F.lit("filtered_kpis").alias("panel"), "filter_id", F.lit(None).cast("string").alias("row_key"),
         "metric", "value_num", F.lit(None).cast("string").alias("value_text"),
     )
-    breakdown = selections.filtered_breakdowns(df, saved_filters).select(
+    breakdown = breakdowns_by_filter.select(
         F.concat(F.lit("breakdown:"), F.col("breakdown")).alias("panel"),
         "filter_id",
         F.to_json(F.array("location", "size", "color", "category", "season")).alias("row_key"),

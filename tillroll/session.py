@@ -71,6 +71,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Version of the stored layout of job outputs and checkpoints.  Raise it when
+# a job's stored format changes, so new runs never resume from old state.
+STORAGE_LAYOUT = 1
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """The stable output folder of one job over one source folder.
 
@@ -79,4 +84,4 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     runs they already recorded.
     """
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tillroll-jobs/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/tillroll-jobs/layout-{STORAGE_LAYOUT}/{job}/{digest}"

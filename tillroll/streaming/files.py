@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.ingest import normalize_sales
+from tillroll.operators.ingest import load_typed
 from tillroll.plans import storage
-from tillroll.sources.csv_drops import csv_ingest
+from tillroll.sources.csv_drops import bind_lines
 from tillroll.streaming.common import read_stream, run_to_end
 
 
@@ -36,15 +36,18 @@ def stream_publish_files(
     """Stream drop-file lines into the clean table; return the table so far."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # Both outputs read the batch; keep it for the second pass.  If the
-        # cached copy is lost the batch is re-read from its fixed files.
-        batch.persist()
+        # Both outputs read the parsed lines; keep them for the second pass.
+        # If a cached block is lost it is re-parsed from the batch's files.
+        bound, headers = bind_lines(batch)
+        bound.persist()
+        headers.persist()
         try:
-            typed = normalize_sales(csv_ingest(batch))
+            typed = load_typed(bound, headers)
             typed.rows.write.mode("overwrite").parquet(f"{store}/clean/run_id={batch_id}")
             typed.rejected.write.mode("overwrite").parquet(f"{store}/rejected/run_id={batch_id}")
         finally:
-            batch.unpersist()
+            bound.unpersist()
+            headers.unpersist()
         storage.commit(spark, store, batch_id)
 
     run_to_end(read_stream(spark, folder, name_glob, files_per_batch), sink, f"{store}/checkpoint")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, breakdowns, customers, kpis, profiling, selections, stats
 from tillroll.operators.ingest import enrich_flags as _enrich_flags
-from tillroll.operators.ingest import normalize_sales as _normalize_sales
+from tillroll.operators.ingest import load_typed_lines
 from tillroll.plans import publish, report, upsert
 from tillroll.session import job_folder
 from tillroll.sources.csv_drops import csv_ingest as _csv_ingest
@@ -254,7 +254,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every drop file that parses and casts cleanly."""
-    return _normalize_sales(_csv_ingest(read_purchase_files(spark, data_dir))).rows
+    return load_typed_lines(read_purchase_files(spark, data_dir)).rows
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
