@@ -90,6 +90,8 @@ def approx_iqr_outlier_rates(
             )
         ]
     )
+    # ``bounds`` is a global aggregate, exactly one row: attaching it adds
+    # columns to every purchase row, never rows.
     joined = df.select(*[c.column for c in columns]).crossJoin(F.broadcast(bounds))
     return joined.agg(
         *[

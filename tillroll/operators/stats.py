@@ -331,6 +331,8 @@ def with_outlier_flags(
     without a shuffle of the purchase rows.
     """
     row = stats_row(df, columns)
+    # ``row`` is a global aggregate, exactly one row: attaching it to every
+    # purchase row adds columns, never rows.
     joined = df.crossJoin(F.broadcast(row))
     flags = []
     if iqr:

@@ -52,6 +52,10 @@ def commit(spark: SparkSession, store: str, run_id: int, high_mark: str | None =
 
 
 def only_committed(spark: SparkSession, store: str, table: DataFrame) -> DataFrame:
-    """Rows of a run-partitioned table that belong to finished runs."""
+    """Rows of a run-partitioned table that belong to finished runs.
+
+    The commit table grows with the number of runs, so the join strategy is
+    left to the optimizer's size check rather than forced to broadcast.
+    """
     runs = committed_runs(spark, store).select("run_id")
-    return table.join(F.broadcast(runs), "run_id", "left_semi")
+    return table.join(runs, "run_id", "left_semi")
