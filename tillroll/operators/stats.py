@@ -267,21 +267,29 @@ def iqr_bounds(df: DataFrame, columns: list[NumericColumn] = NUMERIC_COLUMNS) ->
     return stats.agg(*aggs)
 
 
-def pearson_skewness(df: DataFrame, columns: list[NumericColumn] = NUMERIC_COLUMNS) -> DataFrame:
-    """Pearson's second skewness coefficient of every numeric column."""
-    stats = column_statistics(df, columns)
+def skewness_row(stats: DataFrame, columns: list[NumericColumn] = NUMERIC_COLUMNS) -> DataFrame:
+    """One-row skewness table from a statistics table."""
     skew = skewness_expr(F.col("mean"), F.col("median"), F.col("std"), F.col("constant"))
     return stats.agg(*[F.max(_pick(c, skew)).alias(f"{c.long}_skewness") for c in columns])
 
 
+def outlier_rate_row(stats: DataFrame, columns: list[NumericColumn] = NUMERIC_COLUMNS) -> DataFrame:
+    """One-row IQR outlier-rate table from a statistics table."""
+    rate = F.try_divide(F.col("iqr_outliers").cast("double"), F.col("rows"))
+    return stats.agg(*[F.max(_pick(c, rate)).alias(f"{c.long}_outlier_rate") for c in columns])
+
+
+def pearson_skewness(df: DataFrame, columns: list[NumericColumn] = NUMERIC_COLUMNS) -> DataFrame:
+    """Pearson's second skewness coefficient of every numeric column."""
+    return skewness_row(column_statistics(df, columns), columns)
+
+
 def iqr_outlier_rates(df: DataFrame, columns: list[NumericColumn] = NUMERIC_COLUMNS) -> DataFrame:
     """Share of all rows outside the Tukey fences, per numeric column.
 
     Rows with a NULL value count in the denominator only; NULL on empty input.
     """
-    stats = column_statistics(df, columns)
-    rate = F.try_divide(F.col("iqr_outliers").cast("double"), F.col("rows"))
-    return stats.agg(*[F.max(_pick(c, rate)).alias(f"{c.long}_outlier_rate") for c in columns])
+    return outlier_rate_row(column_statistics(df, columns), columns)
 
 
 def statistical_summary(df: DataFrame, columns: list[NumericColumn] = NUMERIC_COLUMNS) -> DataFrame:

@@ -35,7 +35,11 @@ def long_rows(section: str, df: DataFrame, key: str | None, metrics: list[str],
 
 
 def executive_sections(df: DataFrame) -> DataFrame:
-    """The ten sections of the executive report, as one long DataFrame."""
+    """The ten sections of the executive report, as one long DataFrame.
+
+    The outlier-rate and skewness sections share one statistics table.
+    """
+    numeric = stats.column_statistics(df)
     parts = [
         long_rows("dataset_overview", profiling.dataset_overview(df), None,
                   ["row_count", "column_count", "column_names"], text=("column_names",)),
@@ -48,10 +52,10 @@ def executive_sections(df: DataFrame) -> DataFrame:
         long_rows("clv_by_segment", customers.clv_by_segment(df), "segment",
                   ["customers", "avg_clv", "segment_revenue"]),
         long_rows("churn_by_segment", customers.churn_by_segment(df), "segment", ["churn_rate"]),
-        long_rows("iqr_outlier_rates", stats.iqr_outlier_rates(df), None,
+        long_rows("iqr_outlier_rates", stats.outlier_rate_row(numeric), None,
                   ["age_outlier_rate", "amount_outlier_rate", "rating_outlier_rate",
                    "previous_purchases_outlier_rate"]),
-        long_rows("pearson_skewness", stats.pearson_skewness(df), None,
+        long_rows("pearson_skewness", stats.skewness_row(numeric), None,
                   ["age_skewness", "amount_skewness", "rating_skewness", "previous_purchases_skewness"]),
     ]
     out = parts[0]
