@@ -17,6 +17,7 @@ from tillroll.sources.csv_drops import csv_ingest
 from tillroll.streaming import breakdowns as stream_breakdowns
 from tillroll.streaming import files as stream_files
 from tillroll.streaming import kpis as stream_kpis
+from tillroll.streaming.common import folded_deltas
 
 from conftest import EDGE_ROWS, make_purchases
 from test_csv_loading import FILES, lines_frame
@@ -143,3 +144,24 @@ def test_executive_report_rerun_gives_same_rows(spark, tmp_path, edge):
     assert len(sections) == 10
     overview = [r for r in first if r[0] == "dataset_overview" and r[2] == "column_names"]
     assert overview[0][4].startswith("purchase_id, customer_id, age")
+
+
+def test_stream_deltas_fold_into_snapshots(spark, tmp_path):
+    df = make_purchases(spark, EDGE_ROWS)
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    for i, part in enumerate(("purchase_id < 104", "purchase_id >= 104 AND purchase_id < 108", "purchase_id >= 108")):
+        write_file(df.where(part), str(folder / f"purchases-{i}.parquet"))
+    store = str(tmp_path / "kpi")
+    stream_kpis.stream_kpi_summary(spark, str(folder), "purchases-*.parquet", store)
+    schema = "customer_id bigint, rows bigint, amount_sum double, amount_count bigint"
+    measures = ["rows", "amount_sum", "amount_count"]
+    folded = folded_deltas(spark, store, "customer_deltas", schema, ["customer_id"], measures, fold_every=2)
+    assert rowset(folded) == rowset(
+        df.groupBy("customer_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("purchase_amount").alias("amount_sum"),
+            F.count("purchase_amount").alias("amount_count"),
+        )
+    )
+    assert (tmp_path / "kpi" / "customer_deltas_snapshot" / "upto=2").exists()
+    assert rowset(stream_kpis.current_kpi_summary(spark, store)) == rowset(kpis.kpi_summary(df))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans import storage
@@ -82,3 +83,54 @@ def committed(spark: SparkSession, store: str, table: str, schema: str) -> DataF
     """Rows of ``<store>/<table>`` written by committed batches."""
     rows = storage.read_or_empty(spark, f"{store}/{table}", schema + ", run_id long")
     return storage.only_committed(spark, store, rows)
+
+
+def _latest_snapshot(spark: SparkSession, store: str, table: str) -> int:
+    """Highest batch id folded into a recorded snapshot of ``table``, or -1."""
+    marks = storage.read_or_empty(spark, f"{store}/_snapshots/{table}", "upto long")
+    row = marks.agg(F.max("upto").alias("upto")).collect()[0]
+    return -1 if row["upto"] is None else int(row["upto"])
+
+
+def folded_deltas(
+    spark: SparkSession,
+    store: str,
+    table: str,
+    schema: str,
+    keys: list[str],
+    measures: list[str],
+    fold_every: int = 16,
+) -> DataFrame:
+    """Current totals per ``keys``: the latest snapshot plus newer deltas.
+
+    Each batch leaves one delta folder, so without folding, reading the
+    current totals would grow with the number of batches.  Once
+    ``fold_every`` committed batches lie beyond the latest snapshot, they are
+    folded with it into a new snapshot, written before its marker; a stop in
+    between leaves the old snapshot in force.
+    """
+    upto = _latest_snapshot(spark, store, table)
+    snapshot = storage.read_or_empty(spark, f"{store}/{table}_snapshot/upto={upto}", schema)
+    newer = committed(spark, store, table, schema).where(F.col("run_id") > upto)
+    pending = newer.select("run_id").distinct().agg(F.count(F.lit(1)).alias("n"), F.max("run_id").alias("top"))
+    state = pending.collect()[0]
+    current = (
+        snapshot.unionByName(newer.drop("run_id"))
+        .groupBy(*keys)
+        .agg(*[F.sum(m).alias(m) for m in measures])
+    )
+    if state["n"] >= fold_every:
+        top = int(state["top"])
+        newer_upto = committed(spark, store, table, schema).where(
+            (F.col("run_id") > upto) & (F.col("run_id") <= top)
+        )
+        folded = (
+            snapshot.unionByName(newer_upto.drop("run_id"))
+            .groupBy(*keys)
+            .agg(*[F.sum(m).alias(m) for m in measures])
+        )
+        folded.write.mode("overwrite").parquet(f"{store}/{table}_snapshot/upto={top}")
+        marker = spark.createDataFrame([(True,)], "folded boolean")
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{store}/_snapshots/{table}/upto={top}")
+        return folded_deltas(spark, store, table, schema, keys, measures, fold_every)
+    return current

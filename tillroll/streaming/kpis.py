@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tillroll.operators.kpis import _kpis_from_customers
 from tillroll.operators.selections import _kept_customer_totals, saved_filter_constraints
 from tillroll.schema import FILTER_DIMENSIONS
-from tillroll.streaming.common import batch_writer, committed, read_stream, run_to_end
+from tillroll.streaming.common import batch_writer, folded_deltas, read_stream, run_to_end
 
 AMOUNT = "purchase_amount"
 _DELTA_SCHEMA = "customer_id bigint, rows bigint, amount_sum double, amount_count bigint"
 _SELECTION_DELTA_SCHEMA = "sel_id bigint, " + _DELTA_SCHEMA
+_MEASURES = ["rows", "amount_sum", "amount_count"]
 
 
 def _customer_delta(batch: DataFrame) -> DataFrame:
@@ -32,18 +33,10 @@ def _customer_delta(batch: DataFrame) -> DataFrame:
     )
 
 
-def _regroup(deltas: DataFrame, keys: list[str]) -> DataFrame:
-    return deltas.groupBy(*keys).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("amount_sum").alias("amount_sum"),
-        F.sum("amount_count").alias("amount_count"),
-    )
-
-
 def current_kpi_summary(spark: SparkSession, store: str) -> DataFrame:
     """The four KPIs over every committed batch; NULL reported as 0."""
-    deltas = committed(spark, store, "customer_deltas", _DELTA_SCHEMA)
-    return _kpis_from_customers(_regroup(deltas, ["customer_id"]), zero_fill=True)
+    per_customer = folded_deltas(spark, store, "customer_deltas", _DELTA_SCHEMA, ["customer_id"], _MEASURES)
+    return _kpis_from_customers(per_customer, zero_fill=True)
 
 
 def stream_kpi_summary(
@@ -57,8 +50,10 @@ def stream_kpi_summary(
 
 def current_filtered_kpis(spark: SparkSession, store: str, saved_filters: DataFrame) -> DataFrame:
     """KPIs of every saved selection over every committed batch."""
-    deltas = committed(spark, store, "selection_deltas", _SELECTION_DELTA_SCHEMA)
-    kpis = _kpis_from_customers(_regroup(deltas, ["sel_id", "customer_id"]), zero_fill=False, group_keys=["sel_id"])
+    per_customer = folded_deltas(
+        spark, store, "selection_deltas", _SELECTION_DELTA_SCHEMA, ["sel_id", "customer_id"], _MEASURES
+    )
+    kpis = _kpis_from_customers(per_customer, zero_fill=False, group_keys=["sel_id"])
     ids = saved_filter_constraints(saved_filters).select("sel_id").distinct()
     return (
         ids.join(kpis, "sel_id", "left")
