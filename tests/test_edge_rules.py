@@ -125,3 +125,23 @@ def test_shares_sum_to_hundred(edge):
 def test_payment_other_methods_only_with_more_than_k(edge):
     got = breakdowns.payment_top_with_other(edge, k=3).collect()
     assert [r.payment_method for r in got] == ["x"]
+
+
+def test_latest_purchases_keeps_one_copy(spark, edge):
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.cleaning import latest_purchases
+
+    # A re-sent copy of purchase 101, arriving a day later with a new amount.
+    resent = edge.where("purchase_id = 102").withColumn("purchase_amount", F.lit(25.0)).withColumn(
+        "ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY")
+    )
+    kept = latest_purchases(edge.unionByName(resent)).collect()
+    assert len(kept) == 11
+    assert [r.purchase_amount for r in kept if r.purchase_id == 102] == [25.0]
+    assert len([r for r in kept if r.purchase_id == 100]) == 1
+
+
+def test_sales_by_month(spark, edge):
+    rows = breakdowns.sales_by_month(edge).collect()
+    assert [(r.month, r.sales, r.orders) for r in rows] == [("2025-03", 1460.0, 12)]

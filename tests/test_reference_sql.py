@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tillroll import tasks
-from tillroll.operators import breakdowns, customers, ingest, kpis, profiling, selections, stats
+from tillroll.operators import breakdowns, cleaning, customers, ingest, kpis, profiling, selections, stats
 from tillroll.plans import report
 from tillroll.streaming import breakdowns as stream_breakdowns
 
@@ -63,6 +63,8 @@ CASES = {
     "stream_kpi_summary": kpis.KPI_SUMMARY_SQL,
     "stream_sales_breakdowns": stream_breakdowns.STREAM_SALES_BREAKDOWNS_SQL,
     "stream_filtered_kpis": selections.FILTERED_KPIS_SQL,
+    "sales_by_month": breakdowns.SALES_BY_MONTH_SQL,
+    "latest_purchases": cleaning.LATEST_PURCHASES_SQL,
 }
 
 

@@ -184,6 +184,17 @@ def payment_top_with_other(df: DataFrame, k: int = 3) -> DataFrame:
     ).orderBy(F.col("is_other").asc(), *ranked_desc("total_sales", ["payment_method"]))
 
 
+def sales_by_month(df: DataFrame) -> DataFrame:
+    """Revenue and purchase rows per calendar month of purchase (UTC), in
+    month order: the time trend behind the season labels."""
+    month = F.date_format(F.col("purchased_at"), "yyyy-MM").alias("month")
+    return (
+        df.groupBy(month)
+        .agg(F.sum(AMOUNT).alias("sales"), F.count(F.lit(1)).alias("orders"))
+        .orderBy(F.col("month").asc_nulls_last())
+    )
+
+
 # Reference SQL (DuckDB) for each breakdown, over a view named ``purchases``.
 
 SALES_BY_LOCATION_SQL = """
@@ -300,3 +311,8 @@ SELECT payment_method, CAST(transactions AS BIGINT) AS transactions, total_sales
 FROM m
 ORDER BY is_other, total_sales DESC NULLS LAST, payment_method ASC NULLS LAST
 """
+
+SALES_BY_MONTH_SQL = """
+SELECT strftime(purchased_at, '%Y-%m') AS month, SUM(purchase_amount) AS sales, COUNT(*) AS orders
+FROM purchases GROUP BY 1 ORDER BY month ASC NULLS LAST
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, breakdowns, customers, kpis, profiling, selections, stats
+from tillroll.operators import approx, breakdowns, cleaning, customers, kpis, profiling, selections, stats
 from tillroll.operators.ingest import enrich_flags as _enrich_flags
 from tillroll.operators.ingest import load_typed_lines
 from tillroll.plans import publish, report, upsert
@@ -82,6 +82,14 @@ def payment_top_with_other(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.payment_top_with_other(_purchases(spark, data_dir), k=3)
 
 
+def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.sales_by_month(_purchases(spark, data_dir))
+
+
+def latest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.latest_purchases(_purchases(spark, data_dir))
+
+
 # KPIs
 
 
