@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.kpis import customer_value
 from tillroll.plans import storage
 
 _TABLE_SCHEMA = "customer_id bigint, customer_revenue double, orders_per_customer bigint"
@@ -41,14 +40,22 @@ def customer_value_upsert_run(
         arrived = arrived.where(F.col("ingested_at") > F.to_timestamp(F.lit(mark)))
     if upto is not None:
         arrived = arrived.where(F.col("ingested_at") <= F.to_timestamp(F.lit(upto)))
-    # The new high mark is one scalar: the latest arrival this run covers.
-    high = arrived.agg(F.date_format(F.max("ingested_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).collect()[0]["m"]
+    # The run's delta carries each customer's latest arrival, so the new high
+    # mark is read from the small written delta rather than by a second scan.
+    delta = arrived.groupBy("customer_id").agg(
+        F.sum("purchase_amount").alias("customer_revenue"),
+        F.count(F.lit(1)).alias("orders_per_customer"),
+        F.max("ingested_at").alias("latest_arrival"),
+    )
+    delta_path = f"{store}/delta/run_id={run_id}"
+    delta.write.mode("overwrite").parquet(delta_path)
+    delta = spark.read.parquet(delta_path)
+    high = delta.agg(F.date_format(F.max("latest_arrival"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).collect()[0]["m"]
     if high is None:
         high = mark
-    delta = customer_value(arrived)
     merged = (
         current_customer_value(spark, store)
-        .unionByName(delta)
+        .unionByName(delta.drop("latest_arrival"))
         .groupBy("customer_id")
         .agg(
             F.sum("customer_revenue").alias("customer_revenue"),
