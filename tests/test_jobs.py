@@ -122,7 +122,7 @@ def test_streams_resume_and_count_each_row_once(spark, tmp_path, stop_before_com
     )
 
 
-def test_stream_publish_files(spark, tmp_path):
+def test_stream_publish_files(spark, tmp_path, stop_before_commit):
     folder = tmp_path / "drops"
     folder.mkdir()
     names = sorted(FILES)
@@ -130,6 +130,8 @@ def test_stream_publish_files(spark, tmp_path):
         subset = {n: FILES[n] for n in part}
         write_file(lines_frame(spark, subset).orderBy("file_name", "line_no"), str(folder / f"lines-{i}.parquet"))
     store = str(tmp_path / "stream_files")
+    with pytest.raises(Exception):
+        stream_files.stream_publish_files(spark, str(folder), "lines-*.parquet", store)
     got = stream_files.stream_publish_files(spark, str(folder), "lines-*.parquet", store)
     expected = normalize_sales(csv_ingest(lines_frame(spark, FILES)))
     assert rowset(got) == rowset(expected.rows)
