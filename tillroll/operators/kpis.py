@@ -35,8 +35,12 @@ def _per_customer(df: DataFrame) -> DataFrame:
     )
 
 
-def _kpis_from_customers(per_customer: DataFrame, zero_fill: bool, group_keys=()) -> DataFrame:
-    """Four KPIs from per-customer totals (optionally per extra group keys)."""
+def kpis_from_customers(per_customer: DataFrame, zero_fill: bool, group_keys=()) -> DataFrame:
+    """Four KPIs from per-customer totals (optionally per extra group keys).
+
+    ``per_customer`` holds one row per customer id (and group key) with
+    ``rows``, ``amount_sum`` and ``amount_count``; the NULL id is one group.
+    """
     aggs = [
         F.sum("amount_sum").alias("total_sales"),
         F.try_divide(F.sum("amount_sum"), F.sum("amount_count")).alias("average_order_value"),
@@ -90,7 +94,7 @@ def repeat_purchase_rate(df: DataFrame) -> DataFrame:
 
 def kpi_summary(df: DataFrame) -> DataFrame:
     """The four headline KPIs in one row; a missing value is reported as 0."""
-    return _kpis_from_customers(_per_customer(df), zero_fill=True)
+    return kpis_from_customers(_per_customer(df), zero_fill=True)
 
 
 def repeat_diagnostics(df: DataFrame) -> DataFrame:

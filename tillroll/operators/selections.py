@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import age_group
-from tillroll.operators.kpis import _kpis_from_customers
+from tillroll.operators.kpis import kpis_from_customers
 from tillroll.schema import FILTER_DIMENSIONS, SLICE_DIMENSIONS
 
 AMOUNT = "purchase_amount"
@@ -146,7 +146,7 @@ def kept_totals(df: DataFrame, constraints: DataFrame, dims: list[str], keys: li
     return _join_kept(per_combo, matches, dims)
 
 
-def _kept_customer_totals(df: DataFrame, constraints: DataFrame, dims: list[str]) -> DataFrame:
+def kept_customer_totals(df: DataFrame, constraints: DataFrame, dims: list[str]) -> DataFrame:
     """(sel_id, customer_id, rows, amount_sum, amount_count) over kept rows."""
     return _per_selection_customer(kept_totals(df, constraints, dims, ["customer_id"]))
 
@@ -160,11 +160,11 @@ def _per_selection_customer(kept: DataFrame) -> DataFrame:
 
 
 def _kpis_per_selection(df: DataFrame, constraints: DataFrame, dims: list[str], all_ids: DataFrame) -> DataFrame:
-    return _zero_filled_kpis(_kept_customer_totals(df, constraints, dims), all_ids)
+    return _zero_filled_kpis(kept_customer_totals(df, constraints, dims), all_ids)
 
 
 def _zero_filled_kpis(per_customer: DataFrame, all_ids: DataFrame) -> DataFrame:
-    kpis = _kpis_from_customers(per_customer, zero_fill=False, group_keys=["sel_id"])
+    kpis = kpis_from_customers(per_customer, zero_fill=False, group_keys=["sel_id"])
     return all_ids.join(kpis, "sel_id", "left").select(
         "sel_id",
         F.coalesce("total_sales", F.lit(0.0)).alias("total_sales"),
@@ -280,7 +280,7 @@ def slice_kpis(df: DataFrame, page_slices: DataFrame, dims: list[str] = SLICE_DI
     ids = page_slices.select(F.col("slice_id").alias("sel_id"))
     constrained = _kpis_per_selection(with_age_group(df), constraints, dims, ids)
     open_ids = ids.join(constraints.select("sel_id").distinct(), "sel_id", "left_anti")
-    overall = _kpis_from_customers(
+    overall = kpis_from_customers(
         df.groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(AMOUNT).alias("amount_sum"),

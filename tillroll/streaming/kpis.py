@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.kpis import _kpis_from_customers
-from tillroll.operators.selections import _kept_customer_totals, saved_filter_constraints
+from tillroll.operators.kpis import kpis_from_customers
+from tillroll.operators.selections import kept_customer_totals, saved_filter_constraints
 from tillroll.schema import FILTER_DIMENSIONS
 from tillroll.streaming.common import batch_writer, folded_deltas, read_stream, run_to_end
 
@@ -36,7 +36,7 @@ def _customer_delta(batch: DataFrame) -> DataFrame:
 def current_kpi_summary(spark: SparkSession, store: str) -> DataFrame:
     """The four KPIs over every committed batch; NULL reported as 0."""
     per_customer = folded_deltas(spark, store, "customer_deltas", _DELTA_SCHEMA, ["customer_id"], _MEASURES)
-    return _kpis_from_customers(per_customer, zero_fill=True)
+    return kpis_from_customers(per_customer, zero_fill=True)
 
 
 def stream_kpi_summary(
@@ -53,7 +53,7 @@ def current_filtered_kpis(spark: SparkSession, store: str, saved_filters: DataFr
     per_customer = folded_deltas(
         spark, store, "selection_deltas", _SELECTION_DELTA_SCHEMA, ["sel_id", "customer_id"], _MEASURES
     )
-    kpis = _kpis_from_customers(per_customer, zero_fill=False, group_keys=["sel_id"])
+    kpis = kpis_from_customers(per_customer, zero_fill=False, group_keys=["sel_id"])
     ids = saved_filter_constraints(saved_filters).select("sel_id").distinct()
     return (
         ids.join(kpis, "sel_id", "left")
@@ -85,7 +85,7 @@ def stream_filtered_kpis(
     stream = read_stream(spark, folder, name_glob, files_per_batch).select(*FILTER_DIMENSIONS, "customer_id", AMOUNT)
 
     def delta(batch: DataFrame) -> DataFrame:
-        return _kept_customer_totals(batch, constraints, FILTER_DIMENSIONS)
+        return kept_customer_totals(batch, constraints, FILTER_DIMENSIONS)
 
     run_to_end(stream, batch_writer(spark, store, "selection_deltas", delta), f"{store}/checkpoint")
     return current_filtered_kpis(spark, store, saved_filters)
