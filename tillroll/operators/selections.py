@@ -215,21 +215,6 @@ def filtered_breakdowns(df: DataFrame, saved_filters: DataFrame, dims: list[str]
     return _breakdowns_from_kept(kept)
 
 
-def selection_panels(
-    df: DataFrame, saved_filters: DataFrame, dims: list[str] = FILTER_DIMENSIONS
-) -> tuple[DataFrame, DataFrame]:
-    """(filtered_kpis, filtered_breakdowns) from one shared matching pass.
-
-    Both come from the same kept (selection, combination, customer) totals,
-    so a plan that uses both matches the selections once.
-    """
-    constraints = saved_filter_constraints(saved_filters)
-    kept = kept_totals(df, constraints, dims, ["customer_id"])
-    ids = constraints.select("sel_id").distinct()
-    kpis = _zero_filled_kpis(_per_selection_customer(kept), ids).withColumnRenamed("sel_id", "filter_id")
-    return kpis, _breakdowns_from_kept(kept)
-
-
 def _smallest(ids: DataFrame, key: str) -> DataFrame:
     """The single row of ``ids`` with the smallest ``key`` (one-row aggregate)."""
     return ids.agg(F.min(key).alias(key))

@@ -135,7 +135,10 @@ def dashboard_panels(df: DataFrame, saved_filters: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("value_num"),
         F.col("value").alias("value_text"),
     )
-    kpi, breakdowns_by_filter = selections.selection_panels(df, saved_filters)
+    # The KPI panel needs customer grain, the breakdowns do not; matching
+    # them separately keeps the breakdown join at combination grain.
+    kpi = selections.filtered_kpis(df, saved_filters)
+    breakdowns_by_filter = selections.filtered_breakdowns(df, saved_filters)
     kpi_long = kpi.select(
         "filter_id",
         F.inline(
