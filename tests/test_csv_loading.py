@@ -42,7 +42,7 @@ FILES = {
 }
 
 
-def reference(files):
+def brute_force(files):
     rows, rejected, typed, typed_rejected = [], set(), [], set()
     for name, lines in files.items():
         parsed = [next(csv.reader([line])) if line else [""] for line in lines]
@@ -84,7 +84,7 @@ def lines_frame(spark, files):
 
 def test_parsing_and_rejections_match_csv_module(spark):
     ingested = csv_ingest(lines_frame(spark, FILES))
-    exp_rows, exp_rejected, exp_typed, exp_typed_rejected = reference(FILES)
+    exp_rows, exp_rejected, exp_typed, exp_typed_rejected = brute_force(FILES)
     assert sorted(tuple(r) for r in ingested.rows.collect()) == sorted(exp_rows)
     assert {r.file_name for r in ingested.rejected.collect()} == exp_rejected
     typed = normalize_sales(ingested)
@@ -106,7 +106,7 @@ def test_real_drop_files_match_csv_module(spark, small_dir):
     files = {}
     for r in sorted(table, key=lambda r: (r["file_name"], r["line_no"])):
         files.setdefault(r["file_name"], []).append(r["line"])
-    exp_rows, exp_rejected, exp_typed, exp_typed_rejected = reference(files)
+    exp_rows, exp_rejected, exp_typed, exp_typed_rejected = brute_force(files)
     lines = spark.read.parquet(f"{small_dir}/purchase_files.parquet")
     ingested = csv_ingest(lines)
     assert sorted(tuple(r) for r in ingested.rows.collect()) == sorted(exp_rows)

@@ -1,4 +1,4 @@
-"""Saved selections and page slices against a row-by-row reference."""
+"""Saved selections and page slices against a row-by-row recomputation."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def keeps(row: dict, fid: int) -> bool:
     return all(row[d] is not None and row[d] in vals for d, vals in dims.items())
 
 
-def reference_kpis(rows, fid):
+def expected_kpis(rows, fid):
     kept = [r for r in rows if keeps(r, fid)]
     amounts = [r["purchase_amount"] for r in kept if r["purchase_amount"] is not None]
     groups = {}
@@ -57,12 +57,12 @@ def filters(spark):
     return spark.createDataFrame(FILTERS, "filter_id long, dimension string, value string")
 
 
-def test_filtered_kpis_match_row_by_row_reference(spark, edge, filters):
+def test_filtered_kpis_match_row_by_row_recomputation(spark, edge, filters):
     rows = [r.asDict() for r in edge.collect()]
     got = {r.filter_id: tuple(r)[1:] for r in selections.filtered_kpis(edge, filters).collect()}
     assert sorted(got) == [1, 2, 3, 4, 5, 6]
     for fid in got:
-        exp = reference_kpis(rows, fid)
+        exp = expected_kpis(rows, fid)
         assert got[fid][0] == pytest.approx(exp[0])
         assert got[fid][1] == pytest.approx(exp[1])
         assert got[fid][2] == exp[2]

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB on real tables."""
+"""Every query with DuckDB SQL gives the same rows as DuckDB on real tables."""
 
 from __future__ import annotations
 
@@ -98,7 +98,7 @@ def duck(small_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, duck, small_dir, name):
+def test_query_matches_duckdb_sql(spark, duck, small_dir, name):
     df = getattr(tasks, name)(spark, small_dir)
     got = [tuple(normal(v) for v in r) for r in df.collect()]
     cur = duck.execute(CASES[name])

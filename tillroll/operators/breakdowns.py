@@ -195,7 +195,7 @@ def sales_by_month(df: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for each breakdown, over a view named ``purchases``.
+# DuckDB SQL stating each breakdown's result, over a view ``purchases``; used by the tests.
 
 SALES_BY_LOCATION_SQL = """
 SELECT location, SUM(purchase_amount) AS sales, COUNT(*) AS orders

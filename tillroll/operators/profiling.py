@@ -114,7 +114,7 @@ def data_quality_profile(df: DataFrame, columns: list[NumericColumn] = NUMERIC_C
     )
 
 
-# Reference SQL (DuckDB) over a view named ``purchases``.
+# DuckDB SQL stating the same results, over a view ``purchases``; used by the tests.
 
 _COLUMNS_SQL = """
 SELECT (ordinal_position - 1)::INTEGER AS cid, column_name AS name,

@@ -283,7 +283,8 @@ def slice_kpis(df: DataFrame, page_slices: DataFrame, dims: list[str] = SLICE_DI
     )
 
 
-# Reference SQL (DuckDB) over views ``purchases``, ``saved_filters`` and ``page_slices``.
+# DuckDB SQL stating the same results, over views ``purchases``, ``saved_filters`` and
+# ``page_slices``; used by the tests.
 
 FILTER_OPTIONS_SQL = """
 SELECT dimension, value FROM (

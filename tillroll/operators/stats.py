@@ -385,7 +385,7 @@ def flagged_outliers(df: DataFrame, columns: list[NumericColumn] = NUMERIC_COLUM
     return flagged.where(any_flag)
 
 
-# Reference SQL (DuckDB) over a view named ``purchases``.
+# DuckDB SQL stating the same results, over a view ``purchases``; used by the tests.
 
 def _numeric_summary_sql() -> str:
     parts = ["COUNT(*) AS n"]

@@ -171,7 +171,7 @@ def dashboard_panels(df: DataFrame, saved_filters: DataFrame) -> DataFrame:
     return options.unionByName(kpi_long).unionByName(breakdown).unionByName(shared).select(*DASHBOARD_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the executive report, over a view ``purchases``.
+# DuckDB SQL stating the executive report's rows, over a view ``purchases``; used by the tests.
 
 def _executive_report_sql() -> str:
     ctes = {
