@@ -112,8 +112,10 @@ def folded_deltas(
     upto = _latest_snapshot(spark, store, table)
     snapshot = storage.read_or_empty(spark, f"{store}/{table}_snapshot/upto={upto}", schema)
     newer = committed(spark, store, table, schema).where(F.col("run_id") > upto)
-    pending = newer.select("run_id").distinct().agg(F.count(F.lit(1)).alias("n"), F.max("run_id").alias("top"))
-    state = pending.collect()[0]
+    # Pending batches come from the commit table (one row per batch), not
+    # from a scan of the deltas themselves.
+    pending = storage.committed_runs(spark, store).where(F.col("run_id") > upto)
+    state = pending.agg(F.count(F.lit(1)).alias("n"), F.max("run_id").alias("top")).collect()[0]
     current = (
         snapshot.unionByName(newer.drop("run_id"))
         .groupBy(*keys)
