@@ -28,7 +28,7 @@ def distinct_words(text: str) -> str:
     return " ".join(dict.fromkeys(_LETTERS.findall(text.lower())))
 
 
-def learn_dictionaries(docs: DataFrame, texts_per_language: int = 200, chars_per_text: int = 1000) -> dict[str, bytes]:
+def learn_dictionaries(docs: DataFrame, texts_per_language: int = 400, chars_per_text: int = 1000) -> dict[str, bytes]:
     """Raw dictionary of each language, from the rows of ``docs`` with a language and a text.
 
     The dictionaries are fitted on a bounded sample: passages of
