@@ -37,9 +37,14 @@ def learn_dictionaries(docs: DataFrame, texts_per_language: int = 400, chars_per
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # The cut on the hash leaves a few times the texts that are wanted, so that
+    # no task ranks all texts of a common language.
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
     chosen = (
-        labelled.select("doc_id", "lang").withColumn("_place", F.row_number().over(order))
-        .where(F.col("_place") <= texts_per_language).select("doc_id").collect()
+        labelled.select("doc_id", "lang").join(counts, "lang").where(draw * F.col("texts") < 4 * texts_per_language)
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= texts_per_language).select("doc_id").collect()
     )
     ids = [row[0] for row in chosen]
     # A passage from inside the text: openings are often the same boilerplate.

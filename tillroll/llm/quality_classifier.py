@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import stored
+from tillroll.llm.common import chosen_rows, stored
 from tillroll.sources.tables import read_table
 
 _SOURCES, _LANGS, _LENGTHS = 32, 8, 12
@@ -114,11 +114,6 @@ def describe(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", views("text", "source", "lang").alias("v")).select("doc_id", "v.*")
 
 
-def _sample(described: DataFrame, rows: int) -> pd.DataFrame:
-    order = F.xxhash64("doc_id")
-    return described.orderBy(order, "doc_id").limit(rows).toPandas()
-
-
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -139,8 +134,8 @@ def score_quality(
     """
     described = stored(describe(docs), "quality-views")
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    labelled = _sample(described.join(known, "doc_id"), max_labelled)
-    other = _sample(described.join(known, "doc_id", "left_anti"), max_unlabelled)
+    labelled = chosen_rows(described.join(known, "doc_id"), max_labelled).toPandas()
+    other = chosen_rows(described.join(known, "doc_id", "left_anti"), max_unlabelled).toPandas()
     y = labelled["quality"].to_numpy(float)
     has_text = F.element_at("text_view", -1) > 0
     if min((y == 0).sum(), (y == 1).sum()) < 8:

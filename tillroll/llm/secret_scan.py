@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import WORD, stored
+from tillroll.llm.common import WORD, chosen_rows, stored
 
 _KEY = r"[\p{L}\p{N}_\-+/=.]{16,}"
 _NUMBERS = ["length", "digits", "changes", "spread", "covered"]
@@ -54,11 +54,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     )
 
 
-def learn_dictionary(docs: DataFrame, max_docs: int = 2000, max_words: int = 400) -> list[str]:
-    """The most frequent words of four to eight letters, from at most ``max_docs`` documents chosen by a hash."""
-    sample = docs.where("text IS NOT NULL").select(F.xxhash64("doc_id").alias("order"), "doc_id")
-    ids = [r.doc_id for r in sample.orderBy("order", "doc_id").limit(max_docs).collect()]
-    words = docs.where(F.col("doc_id").isin(ids)).select(
+def learn_dictionary(docs: DataFrame, max_words: int = 400) -> list[str]:
+    """The most frequent words of four to eight letters in all documents."""
+    words = docs.select(
         F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\p{L}\p{N}])\p{L}{4,8}(?![\p{L}\p{N}])"), F.lit(0))).alias("w")
     )
     return [r.w for r in words.groupBy("w").count().orderBy(F.desc("count"), "w").limit(max_words).collect()]
@@ -96,7 +94,7 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, max_findings: int = 20000
     give no rows; repeated rows give repeated findings.
     """
     dictionary = learn_dictionary(docs)
-    chosen = findings.where("secret IN (0, 1)").orderBy(F.xxhash64("candidate", "before", "after", "doc_id"), "candidate").limit(max_findings)
+    chosen = chosen_rows(findings.where("secret IN (0, 1)"), max_findings, by="candidate")
     labelled = stored(_features(chosen, dictionary).withColumn("label", F.col("secret").cast("double")), "labelled-findings")
     candidates = _features(find_candidates(docs), dictionary)
     scored = ["doc_id", "path", "word_no", "candidate", "probability", "is_secret"]
