@@ -7,10 +7,10 @@ is dropped as soon as the posterior probability that it reaches the threshold
 falls below a tolerance.  The rest is verified exactly on the shingles.
 
 A family of near copies is held together by links to its central texts instead
-of links between all its members: in each round every candidate group compares
-its members with one of them only, and later rounds try other members, among
-those that are not connected yet.  So the work grows with the members of a
-group, not with its pairs.
+of links between all its members: every candidate group first compares its
+members with its most central one only, and then those that are not connected
+yet with a few others.  So the work grows with the members of a group, not with
+its pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ SHINGLE = 5
 BANDS, BAND_ROWS = 24, 4
 _HASHES = BANDS * BAND_ROWS
 _STEP = 16
+_MARKS = 1 << 20
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -117,7 +118,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, threshold: fl
     )
 
 
-def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-5, rounds: int = 4) -> DataFrame:
+def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-5, others: int = 3) -> DataFrame:
     """``doc_id, class_id, n_links`` for every row of ``docs``.
 
     ``class_id`` is the smallest doc_id among all documents that are connected
@@ -142,18 +143,23 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
     )
     groups = _candidate_groups(texts)
     grouped = groups.select("rep").distinct()
+    # Most texts are in no group.  At most _MARKS short hashes of those that are
+    # reach every task, so the others stay out of the shuffle.
+    mark = F.pmod(F.xxhash64("rep"), F.lit(_MARKS)).alias("mark")
     sets = stored(
-        docs.select(F.col("doc_id").alias("rep"), "text").join(grouped, "rep", "left_semi")
+        docs.select(F.col("doc_id").alias("rep"), "text")
+        .join(F.broadcast(grouped.select(mark).distinct()), mark == F.col("mark"), "left_semi")
+        .join(grouped, "rep", "left_semi")
         .dropDuplicates(["rep"]).select("rep", all_shingles("text").alias("shingles")),
         "shingle-sets",
     )
 
     labels = grouped.withColumn("label", F.col("rep"))
     links = None
-    for k in range(rounds):
-        order = F.col("weight") if k == 0 else F.xxhash64("rep", F.lit(k))
+    for orders in ([F.col("weight")], [F.xxhash64("rep", F.lit(k)) for k in range(others)]):
         members = groups.join(labels, "rep")
-        chosen = members.groupBy("band").agg(F.max(F.struct(order.alias("o"), "rep", "label")).alias("c"))
+        centres = [F.max(F.struct(order.alias("order"), "rep", "label")) for order in orders]
+        chosen = members.groupBy("band").agg(F.array(*centres).alias("c")).select("band", F.explode("c").alias("c"))
         pairs = (
             members.join(chosen, "band").where("label != c.label")
             .select(F.least("rep", "c.rep").alias("a"), F.greatest("rep", "c.rep").alias("b")).distinct()
