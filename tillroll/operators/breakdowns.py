@@ -169,10 +169,12 @@ def payment_top_with_other(df: DataFrame, k: int = 3) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"), F.sum(AMOUNT).alias("total_sales")
     )
     rank = F.row_number().over(Window.orderBy(*ranked_desc("total_sales", ["payment_method"])))
-    labelled = grouped.withColumn(
+    # The rank is a column of its own: worked out again after the relabelling,
+    # tied methods could change places.
+    labelled = grouped.withColumn("is_other", rank > k).withColumn(
         "payment_method",
-        F.when(rank <= k, F.col("payment_method")).otherwise(F.lit(OTHER_METHODS)),
-    ).withColumn("is_other", rank > k)
+        F.when(F.col("is_other"), F.lit(OTHER_METHODS)).otherwise(F.col("payment_method")),
+    )
     merged = labelled.groupBy("payment_method", "is_other").agg(
         F.sum("transactions").alias("transactions"), F.sum("total_sales").alias("total_sales")
     )

@@ -292,23 +292,27 @@ def iqr_outlier_rates(df: DataFrame, columns: list[NumericColumn] = NUMERIC_COLU
     return outlier_rate_row(column_statistics(df, columns), columns)
 
 
+def _every_column(df: DataFrame, columns: list[NumericColumn]) -> DataFrame:
+    """The statistics of all columns, in order; columns without a row to describe have NULLs."""
+    names = df.sparkSession.createDataFrame([(c.column, i) for i, c in enumerate(columns)], "column_name string, _order int")
+    return names.join(column_statistics(df, columns), "column_name", "left")
+
+
 def statistical_summary(df: DataFrame, columns: list[NumericColumn] = NUMERIC_COLUMNS) -> DataFrame:
     """Per numeric column: IQR outlier rate beside Pearson skewness."""
-    stats = column_statistics(df, columns)
-    order = F.array_position(F.array(*[F.lit(c.column) for c in columns]), F.col("column_name"))
+    stats = _every_column(df, columns)
     return stats.select(
         "column_name",
         F.try_divide(F.col("iqr_outliers").cast("double"), F.col("rows")).alias("outlier_rate"),
         skewness_expr(F.col("mean"), F.col("median"), F.col("std"), F.col("constant")).alias("skewness"),
-        order.alias("_order"),
+        "_order",
     ).orderBy("_order").drop("_order")
 
 
 def outlier_report(df: DataFrame, columns: list[NumericColumn] = NUMERIC_COLUMNS) -> DataFrame:
     """Per numeric column: quartiles, fences, mean, deviation, both outlier
     counts, the IQR outlier rate and the skewness."""
-    stats = column_statistics(df, columns)
-    order = F.array_position(F.array(*[F.lit(c.column) for c in columns]), F.col("column_name"))
+    stats = _every_column(df, columns)
     return stats.select(
         "column_name",
         "q1",
@@ -322,7 +326,7 @@ def outlier_report(df: DataFrame, columns: list[NumericColumn] = NUMERIC_COLUMNS
         F.coalesce("z_outliers", F.lit(0)).cast("bigint").alias("z_outliers"),
         F.try_divide(F.col("iqr_outliers").cast("double"), F.col("rows")).alias("outlier_rate"),
         skewness_expr(F.col("mean"), F.col("median"), F.col("std"), F.col("constant")).alias("skewness"),
-        order.alias("_order"),
+        "_order",
     ).orderBy("_order").drop("_order")
 
 

@@ -1,6 +1,6 @@
 """Keep a stored per-customer revenue table current, run after run.
 
-Each run takes the purchase rows that arrived (by ``ingested_at``) after the
+Each run takes the purchase rows that arrived (by ``ingested_at``) since the
 high mark of the last finished run, aggregates them per customer, and merges
 them into the stored table: existing customers have revenue and row count
 raised, new customers are inserted, and all NULL ids stay one row.  The
@@ -8,7 +8,9 @@ merge is a union of the previous version with the run's per-customer delta,
 regrouped by customer id, written as a new version under ``run_id=<n>``;
 the run is recorded (with its new high mark) only after that write.  A run
 that stops midway leaves no record, so its rows are applied exactly once by
-the next attempt.  Late rows count whenever they arrive.
+the next attempt.  Late rows count whenever they arrive.  Rows can share an
+arrival time, so each run keeps the rows at its high mark, and the next run
+takes up the others that have come since with that same time.
 """
 
 from __future__ import annotations
@@ -37,7 +39,10 @@ def customer_value_upsert_run(
     run_id = last + 1
     arrived = purchases
     if mark is not None:
-        arrived = arrived.where(F.col("ingested_at") > F.to_timestamp(F.lit(mark)))
+        at_mark = F.col("ingested_at") == F.to_timestamp(F.lit(mark))
+        applied = storage.read_or_empty(spark, f"{store}/at_mark/run_id={last}", purchases.schema)
+        later = arrived.where(F.col("ingested_at") > F.to_timestamp(F.lit(mark)))
+        arrived = later.unionByName(arrived.where(at_mark).exceptAll(applied.select(purchases.columns)))
     if upto is not None:
         arrived = arrived.where(F.col("ingested_at") <= F.to_timestamp(F.lit(upto)))
     # The run's delta carries each customer's latest arrival, so the new high
@@ -63,5 +68,7 @@ def customer_value_upsert_run(
         )
     )
     merged.write.mode("overwrite").parquet(f"{store}/table/run_id={run_id}")
+    reached = purchases.where(F.col("ingested_at") == F.to_timestamp(F.lit(high)))
+    reached.write.mode("overwrite").parquet(f"{store}/at_mark/run_id={run_id}")
     storage.commit(spark, store, run_id, high)
     return run_id

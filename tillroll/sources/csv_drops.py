@@ -37,14 +37,14 @@ Ingested = namedtuple("Ingested", ["rows", "rejected"])
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of one CSV line as written; an empty field becomes NULL.
+    """The fields of one CSV line as written; an empty field, quoted or not, becomes NULL.
 
     Quoted fields lose their quotes and doubled quotes become one quote.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw,
-        lambda f: F.when(f == F.lit(""), F.lit(None).cast("string"))
+        lambda f: F.when(f.isin("", '""'), F.lit(None).cast("string"))
         .when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),

@@ -13,6 +13,7 @@ checkpoint resumes where the last committed batch ended.
 from __future__ import annotations
 
 from collections.abc import Callable
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,19 @@ from tillroll.plans import storage
 
 
 def read_stream(spark: SparkSession, folder: str, name_glob: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` matching ``name_glob``.
+    """A file stream over the table ``name_glob`` in ``folder``.
 
-    New files dropped into the folder under a matching name are picked up by
-    later micro-batches, oldest first, ``files_per_batch`` at a time.
+    A table stored as a folder is streamed from that folder.  Otherwise the
+    Parquet files of ``folder`` whose names match are.  New files are picked up
+    by later micro-batches, oldest first, ``files_per_batch`` at a time; a file
+    that was read once and is then rewritten under its old name is not.
     """
     folder = folder.rstrip("/")
-    schema = spark.read.option("pathGlobFilter", name_glob).parquet(folder).schema
+    found = spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/{name_glob}")
+    if not any(fnmatch(file.rpartition("/")[2], name_glob) for file in found.inputFiles()):
+        folder, name_glob = f"{folder}/{name_glob}", "*"
     return (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(found.schema)
         .option("pathGlobFilter", name_glob)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")

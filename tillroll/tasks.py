@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import approx, breakdowns, cleaning, customers, kpis, profiling, selections, stats
 from tillroll.operators.ingest import enrich_flags as _enrich_flags
 from tillroll.operators.ingest import load_typed_lines
-from tillroll.plans import publish, report, upsert
+from tillroll.plans import publish, report, storage, upsert
 from tillroll.session import job_folder
+from tillroll.sources.csv_drops import Ingested
 from tillroll.sources.csv_drops import csv_ingest as _csv_ingest
 from tillroll.sources.tables import (
     read_page_slices,
@@ -255,14 +256,29 @@ def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loading CSV drop files
 
 
+def _rows_of(spark: SparkSession, job: str, data_dir: str, loaded: Ingested) -> DataFrame:
+    """The loaded rows; the rejected files are written down for :func:`rejected_files`."""
+    store = job_folder(spark, job, data_dir)
+    run_id = storage.last_commit(spark, store)[0] + 1
+    loaded.rejected.write.mode("overwrite").parquet(f"{store}/rejected/run_id={run_id}")
+    storage.commit(spark, store, run_id)
+    return loaded.rows
+
+
+def rejected_files(spark: SparkSession, data_dir: str, job: str = "csv_ingest") -> DataFrame:
+    """Files that the last run of ``csv_ingest`` or ``normalize_sales`` rejected, each with a reason."""
+    store = job_folder(spark, job, data_dir)
+    return spark.read.parquet(f"{store}/rejected/run_id={storage.last_commit(spark, store)[0]}")
+
+
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text rows of every accepted drop file (rejections via the library call)."""
-    return _csv_ingest(read_purchase_files(spark, data_dir)).rows
+    """Text rows of every accepted drop file; :func:`rejected_files` lists the others."""
+    return _rows_of(spark, "csv_ingest", data_dir, _csv_ingest(read_purchase_files(spark, data_dir)))
 
 
 def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of every drop file that parses and casts cleanly."""
-    return load_typed_lines(read_purchase_files(spark, data_dir)).rows
+    """Typed rows of every drop file that parses and casts cleanly; :func:`rejected_files` lists the others."""
+    return _rows_of(spark, "normalize_sales", data_dir, load_typed_lines(read_purchase_files(spark, data_dir)))
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
