@@ -154,9 +154,8 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
         "shingle-sets",
     )
 
-    labels = grouped.withColumn("label", F.col("rep"))
-    links = None
-    for orders in ([F.col("weight")], [F.xxhash64("rep", F.lit(k)) for k in range(others)]):
+    def compared(labels: DataFrame, orders: list[Column]) -> DataFrame:
+        """Links of the members of each group to its first member by each order, unless their labels are equal."""
         members = groups.join(labels, "rep")
         centres = [F.max(F.struct(order.alias("order"), "rep", "label")) for order in orders]
         chosen = members.groupBy("band").agg(F.array(*centres).alias("c")).select("band", F.explode("c").alias("c"))
@@ -164,15 +163,18 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
             members.join(chosen, "band").where("label != c.label")
             .select(F.least("rep", "c.rep").alias("a"), F.greatest("rep", "c.rep").alias("b")).distinct()
         )
-        new = stored(_verified(pairs, texts, sets, threshold, tolerance), "similarity-links")
-        links = new if links is None else links.unionByName(new)
-        if new.isEmpty():
-            continue
-        found = component_labels(links)
-        labels = stored(
-            grouped.join(found, F.col("rep") == F.col("node"), "left").select("rep", F.coalesce("label", "rep").alias("label")),
-            "similarity-labels",
-        )
+        return stored(_verified(pairs, texts, sets, threshold, tolerance), "similarity-links")
+
+    central = compared(grouped.withColumn("label", F.col("rep")), [F.col("weight")])
+    # Until all links are known, the most central neighbour serves as a label:
+    # texts that share it are connected.
+    weights = groups.select("rep", "weight").distinct()
+    ends = central.unionByName(central.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    near = ends.join(weights, F.col("b") == F.col("rep")).select(F.col("a").alias("rep"), F.struct("weight", "b").alias("n"))
+    labels = near.unionByName(weights.select("rep", F.struct("weight", F.col("rep").alias("b")).alias("n")))
+    labels = labels.groupBy("rep").agg(F.max("n").alias("n")).select("rep", F.col("n.b").alias("label"))
+    links = central.unionByName(compared(labels, [F.xxhash64("rep", F.lit(k)) for k in range(others)])).distinct()
+    labels = component_labels(links).withColumnRenamed("node", "rep")
 
     degree = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count("*").alias("links"))
     classes = same.join(labels, "rep", "left").join(degree, "rep", "left")
