@@ -55,6 +55,12 @@ def test_families_of_near_copies(documents, prose):
     assert _found(documents(rows)) == set(_classes(rows).items())
 
 
+def test_different_texts_under_one_id(documents, prose):
+    one, two = prose(7, 120), prose(8, 120)
+    rows = [(5, " ".join(one)), (5, " ".join(two)), (6, " ".join(one[:-1])), (7, " ".join(two[:-1])), (8, "alone here")]
+    assert _found(documents(rows)) == {(5, 5), (6, 5), (7, 5), (8, 8)}
+
+
 def test_links_count_verified_texts(documents, prose):
     words = prose(3, 100)
     rows = [(1, " ".join(words)), (2, " ".join(words)), (3, " ".join(words[:-1])), (4, " ".join(prose(4, 100)))]

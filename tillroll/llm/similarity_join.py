@@ -50,13 +50,14 @@ def minhashes(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
     least = np.full(len(factors), np.iinfo(np.uint64).max)
     for at in range(0, len(found), 1024):
         least = np.minimum(least, (found[at : at + 1024] * factors).min(1))
-    return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    # The high bits of a minimum are mostly zero, so the middle ones stand for it.
+    return (least >> np.uint64(24)).astype(np.uint16).view(np.int16)
 
 
 def sketch(docs: DataFrame) -> DataFrame:
     """``doc_id, same`` (a digest of the shingle set) and ``minhash`` of every document with a word."""
 
-    @F.pandas_udf("same binary, minhash array<int>")
+    @F.pandas_udf("same binary, minhash array<short>")
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         import xxhash
 
@@ -90,28 +91,18 @@ def _still_likely(one: str, two: str, threshold: float, tolerance: float) -> Col
 
 
 def _candidate_groups(texts: DataFrame) -> DataFrame:
-    """``band, rep, weight`` for the groups of at least two representatives that agree on a band."""
+    """``band, rep, part, members`` for the groups of at least two representatives that agree on a band."""
     rows = [F.xxhash64(F.lit(b), *[F.col("minhash")[b * BAND_ROWS + r] for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    bands = texts.select("rep", F.explode(F.array(*rows)).alias("band"))
+    bands = texts.select("rep", "part", F.explode(F.array(*rows)).alias("band"))
     groups = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    together = stored(bands.join(groups, "band"), "similarity-groups")
-    # The text that shares most bands with most others is the centre of its family.
-    central = together.groupBy("rep").agg(F.sum("members").alias("weight"))
-    return stored(together.drop("members").join(central, "rep"), "similarity-groups")
+    return stored(bands.join(groups, "band"), "similarity-groups")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a, b`` whose similarity reaches the threshold."""
-    sketches = texts.select("rep", "minhash")
-    likely = (
-        pairs.join(sketches.select(F.col("rep").alias("a"), F.col("minhash").alias("one")), "a")
-        .join(sketches.select(F.col("rep").alias("b"), F.col("minhash").alias("two")), "b")
-        .where(_still_likely("one", "two", threshold, tolerance))
-        .select("a", "b")
-    )
     shared = F.size(F.array_intersect("x", "y"))
     return (
-        likely.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("x")), "a")
+        pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("y")), "b")
         .where(shared >= F.lit(threshold) * (F.size("x") + F.size("y") - shared))
         .select("a", "b")
@@ -127,7 +118,8 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
     large family link to its central texts only.  Shingles are windows of five
     words, as they stand; a text with fewer words is one shingle.  Texts without
     a word, null ones included, are similar to nothing.  A null doc_id is left
-    alone as well.  Repeated rows get equal results; an empty table gives no rows.
+    alone as well.  Repeated rows get equal results, and different texts under
+    one doc_id connect all that is similar to either; an empty table gives no rows.
     """
 
     @F.pandas_udf("array<long>")
@@ -135,14 +127,17 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
         return pd.Series([shingles(t).view(np.int64) for t in texts], dtype=object)
 
     sketched = stored(sketch(docs.where("doc_id IS NOT NULL")), "sketches")
-    same = stored(sketched.groupBy("same").agg(F.min("doc_id").alias("rep")), "equal-texts")
+    first = F.min(F.struct("doc_id", "minhash")).alias("first")
+    # Different texts can have one doc_id; ``part`` tells them apart.
     texts = stored(
-        sketched.join(same, (F.col("doc_id") == F.col("rep")) & sketched["same"].eqNullSafe(same["same"]), "left_semi")
-        .select(F.col("doc_id").alias("rep"), "minhash").dropDuplicates(["rep"]),
+        sketched.groupBy("same").agg(first)
+        .select("same", F.col("first.doc_id").alias("rep"), F.xxhash64("same").alias("part"), "first.minhash"),
         "distinct-texts",
     )
     groups = _candidate_groups(texts)
-    grouped = groups.select("rep").distinct()
+    # The text that shares most bands with most others is the centre of its family.
+    central = groups.groupBy("rep").agg(F.sum("members").alias("weight"))
+    grouped = stored(texts.drop("same").join(central, "rep"), "grouped-texts")
     # Most texts are in no group.  At most _MARKS short hashes of those that are
     # reach every task, so the others stay out of the shuffle.
     mark = F.pmod(F.xxhash64("rep"), F.lit(_MARKS)).alias("mark")
@@ -150,34 +145,35 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
         docs.select(F.col("doc_id").alias("rep"), "text")
         .join(F.broadcast(grouped.select(mark).distinct()), mark == F.col("mark"), "left_semi")
         .join(grouped, "rep", "left_semi")
-        .dropDuplicates(["rep"]).select("rep", all_shingles("text").alias("shingles")),
+        .dropDuplicates(["rep", "text"]).select("rep", all_shingles("text").alias("shingles")),
         "shingle-sets",
     )
 
-    def compared(labels: DataFrame, orders: list[Column]) -> DataFrame:
+    def compared(labelled: DataFrame, orders: list[Column]) -> DataFrame:
         """Links of the members of each group to its first member by each order, unless their labels are equal."""
-        members = groups.join(labels, "rep")
-        centres = [F.max(F.struct(order.alias("order"), "rep", "label")) for order in orders]
+        members = groups.drop("members").join(labelled, ["rep", "part"])
+        centres = [F.max(F.struct(order.alias("order"), "rep", "label", "minhash")) for order in orders]
         chosen = members.groupBy("band").agg(F.array(*centres).alias("c")).select("band", F.explode("c").alias("c"))
         pairs = (
             members.join(chosen, "band").where("label != c.label")
+            .where(_still_likely("minhash", "c.minhash", threshold, tolerance))
             .select(F.least("rep", "c.rep").alias("a"), F.greatest("rep", "c.rep").alias("b")).distinct()
         )
-        return stored(_verified(pairs, texts, sets, threshold, tolerance), "similarity-links")
+        return stored(_verified(pairs, sets, threshold).distinct(), "similarity-links")
 
     central = compared(grouped.withColumn("label", F.col("rep")), [F.col("weight")])
     # Until all links are known, the most central neighbour serves as a label:
     # texts that share it are connected.
-    weights = groups.select("rep", "weight").distinct()
+    weights = grouped.select("rep", "weight")
     ends = central.unionByName(central.select(F.col("b").alias("a"), F.col("a").alias("b")))
     near = ends.join(weights, F.col("b") == F.col("rep")).select(F.col("a").alias("rep"), F.struct("weight", "b").alias("n"))
     labels = near.unionByName(weights.select("rep", F.struct("weight", F.col("rep").alias("b")).alias("n")))
     labels = labels.groupBy("rep").agg(F.max("n").alias("n")).select("rep", F.col("n.b").alias("label"))
-    links = central.unionByName(compared(labels, [F.xxhash64("rep", F.lit(k)) for k in range(others)])).distinct()
+    links = central.unionByName(compared(grouped.join(labels, "rep"), [F.xxhash64("rep", F.lit(k)) for k in range(others)])).distinct()
     labels = component_labels(links).withColumnRenamed("node", "rep")
 
     degree = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count("*").alias("links"))
-    classes = same.join(labels, "rep", "left").join(degree, "rep", "left")
+    classes = texts.select("same", "rep").join(labels, "rep", "left").join(degree, "rep", "left")
     return (
         docs.select("doc_id").join(
             sketched.join(classes, "same").groupBy("doc_id").agg(F.min(F.coalesce("label", "rep")).alias("class_id"), F.max("links").alias("links")),
