@@ -15,7 +15,7 @@ its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import comb
 
 import numpy as np
@@ -35,10 +35,13 @@ _STEP = 16
 _MARKS = 1 << 20
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of the text's shingles; a text shorter than one shingle is one as a whole."""
-    words, _ = hash_words([text])
-    return np.unique(hash_windows(words, min(SHINGLE, max(1, len(words)))))
+def shingles(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of each text's shingles; a text shorter than one shingle is one as a whole."""
+    words, counts = hash_words(texts)
+    windows, end = hash_windows(words, SHINGLE), 0
+    for n in counts:
+        start, end = end, end + n
+        yield np.unique(windows[start : end - SHINGLE + 1] if n >= SHINGLE else hash_windows(words[start:end], max(1, n)))
 
 
 def _minhash_factors() -> np.ndarray:
@@ -63,8 +66,7 @@ def sketch(docs: DataFrame) -> DataFrame:
 
         factors = _minhash_factors()
         for texts in batches:
-            found = map(shingles, texts)
-            rows = [(xxhash.xxh3_128_digest(s.tobytes()), minhashes(s, factors)) if len(s) else (None, None) for s in found]
+            rows = [(xxhash.xxh3_128_digest(s.tobytes()), minhashes(s, factors)) if len(s) else (None, None) for s in shingles(texts)]
             yield pd.DataFrame(rows, columns=["same", "minhash"], dtype=object)
 
     return docs.select("doc_id", sketched("text").alias("s")).select("doc_id", "s.*").where("same IS NOT NULL")
@@ -124,7 +126,7 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
 
     @F.pandas_udf("array<long>")
     def all_shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t).view(np.int64) for t in texts], dtype=object)
+        return pd.Series([found.view(np.int64) for found in shingles(texts)], dtype=object)
 
     sketched = stored(sketch(docs.where("doc_id IS NOT NULL")), "sketches")
     first = F.min(F.struct("doc_id", "minhash")).alias("first")
