@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from tillroll.llm import similarity_join
 from tillroll.llm.similarity_join import join_similar, least_matches
 from tillroll.sources.tables import read_table
 
@@ -55,6 +56,26 @@ def test_families_of_near_copies(documents, prose):
     assert _found(documents(rows)) == set(_classes(rows).items())
 
 
+def _links(rows, threshold=0.8):
+    """Number of other texts, all of them different, that are similar to each."""
+    sets = {i: _shingles(text) for i, text in rows}
+    return {i: sum(i != j and len(a & b) >= threshold * len(a | b) for j, b in sets.items()) for i, a in sets.items()}
+
+
+def test_family_built_on_one_template(documents, prose, monkeypatch):
+    # Two texts are similar only if they share their own part, and all share most bands with many others.
+    monkeypatch.setattr(similarity_join, "_PART", 64)
+    template, rows = prose(9, 450), []
+    for pair in range(150):
+        own = prose(100 + pair, 62)
+        rows += [(len(rows), " ".join(template + own)), (len(rows) + 1, " ".join(template + own[:-45] + prose(900 + pair, 45)))]
+    expected = _links(rows)
+    assert set(expected.values()) == {1}
+    found = join_similar(documents(rows)).collect()
+    assert {(r.doc_id, r.class_id) for r in found} == set(_classes(rows).items())
+    assert {r.doc_id: r.n_links for r in found} == expected
+
+
 def test_different_texts_under_one_id(documents, prose):
     one, two = prose(7, 120), prose(8, 120)
     rows = [(5, " ".join(one)), (5, " ".join(two)), (6, " ".join(one[:-1])), (7, " ".join(two[:-1])), (8, "alone here")]

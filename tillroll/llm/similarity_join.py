@@ -6,11 +6,10 @@ candidates.  Their MinHash values are then compared a few at a time, and a pair
 is dropped as soon as the posterior probability that it reaches the threshold
 falls below a tolerance.  The rest is verified exactly on the shingles.
 
-A family of near copies is held together by links to its central texts instead
-of links between all its members: every candidate group first compares its
-members with its most central one only, and then those that are not connected
-yet with a few others.  So the work grows with the members of a group, not with
-its pairs.
+All members of a candidate group are compared with each other.  A large group is
+cut into parts, and every two parts meet in a block of their own, so that its
+pairs spread over many tasks.  Blocks return the number of links of each text
+and one link that keeps it connected, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import stored
@@ -33,6 +32,9 @@ BANDS, BAND_ROWS = 24, 4
 _HASHES = BANDS * BAND_ROWS
 _STEP = 16
 _MARKS = 1 << 20
+# Texts of a candidate group that go to a block together; a block holds two such parts at most.
+_PART = 512
+_BLOCK_ROWS = "block long, turn int, part int, crossed boolean, same binary, rep long, minhash array<short>"
 
 
 def shingles(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
@@ -85,104 +87,151 @@ def least_matches(threshold: float, tolerance: float) -> dict[int, int]:
     return {n: next(m for m in range(n + 1) if chance(m, n) >= tolerance) for n in range(_STEP, _HASHES + 1, _STEP)}
 
 
-def _still_likely(one: str, two: str, threshold: float, tolerance: float) -> Column:
-    """True for pairs that no step of the comparison drops; later steps only run if the earlier ones pass."""
-    agree = "size(filter(sequence(0, {last}), i -> {one}[i] = {two}[i])) >= {least}"
-    steps = [agree.format(last=n - 1, one=one, two=two, least=m) for n, m in least_matches(threshold, tolerance).items()]
-    return F.expr(" AND ".join(steps))
+def _in_blocks(texts: DataFrame) -> DataFrame:
+    """The texts in each block where they meet others: both members of a pair agree on band ``turn``.
 
-
-def _candidate_groups(texts: DataFrame) -> DataFrame:
-    """``band, rep, part, members`` for the groups of at least two representatives that agree on a band."""
+    In a ``crossed`` block, two parts of a group meet, and only texts of
+    different parts are compared.
+    """
     rows = [F.xxhash64(F.lit(b), *[F.col("minhash")[b * BAND_ROWS + r] for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    bands = texts.select("rep", "part", F.explode(F.array(*rows)).alias("band"))
-    groups = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    return stored(bands.join(groups, "band"), "similarity-groups")
+    bands = texts.select("same", F.posexplode(F.array(*rows)).alias("turn", "band"))
+    groups = bands.groupBy("band").agg(F.ceil(F.count("*") / _PART).cast("int").alias("parts"), F.count("*").alias("members"))
+    members = bands.join(groups.where("members > 1"), "band").withColumn("part", F.pmod(F.xxhash64("same"), "parts").cast("int"))
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    block = F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))
+    return met.select(block.alias("block"), "turn", "part", (F.col("part") != F.col("other")).alias("crossed"), "same").join(texts, "same")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a, b`` whose similarity reaches the threshold."""
-    shared = F.size(F.array_intersect("x", "y"))
-    return (
-        pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("y")), "b")
-        .where(shared >= F.lit(threshold) * (F.size("x") + F.size("y") - shared))
-        .select("a", "b")
-    )
+def _by_block(rows: DataFrame) -> DataFrame:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "block").sortWithinPartitions("block")
+
 
+def _whole_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, cut so that none of the blocks is split."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        last = int(np.searchsorted(rows["block"], rows["block"].iloc[-1])) if len(rows) else 0
+        if last:
+            yield rows[:last]
+        rest = rows[last:].reset_index(drop=True)
+    if rest is not None and len(rest):
+        yield rest
 
-def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-5, others: int = 3) -> DataFrame:
+
+def _likely_pairs(rows: pd.DataFrame, least: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Places of both texts of every pair that no step of the comparison drops.
+
+    Texts that agree on several bands meet several times; the first band counts.
+    """
+    block, turn, part, crossed = (rows[c].to_numpy() for c in ("block", "turn", "part", "crossed"))
+    values = np.stack(rows["minhash"].to_numpy())
+    bands = values.view(np.int64)
+    one, two = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    start = np.arange(len(rows))
+    for step in range(1, len(rows)):
+        start = start[: np.searchsorted(start, len(rows) - step)]
+        start = start[block[start] == block[start + step]]
+        if not len(start):
+            break
+        x = start[~crossed[start] | (part[start] != part[start + step])]
+        x = x[(bands[x] == bands[x + step]).argmax(1) == turn[x]]
+        for n, m in least.items():
+            x = x[(values[x, :n] == values[x + step, :n]).sum(1) >= m]
+        one.append(x)
+        two.append(x + step)
+    return np.concatenate(one), np.concatenate(two)
+
+
+def _verified(rows: pd.DataFrame, least: dict[int, int], threshold: float) -> pd.DataFrame:
+    """``same, rep, near, links`` of the texts with a link: their links, and the ``rep`` of one text they are connected to."""
+    one, two = _likely_pairs(rows, least)
+    order = np.argsort(one, kind="stable")
+    firsts, cuts = np.unique(one[order], return_index=True)
+    sizes = rows["shingles"].map(len).to_numpy()
+    ends = np.cumsum(sizes)
+    ids = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)[1]
+    held = np.zeros(len(ids), np.uint8)
+    links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    for x, others in zip(firsts, np.split(two[order], cuts[1:])):
+        own = ids[ends[x] - sizes[x] : ends[x]]
+        held[own] = 1
+        low, high = others[0], others[-1] + 1
+        begin = ends[low:high] - sizes[low:high]
+        shared = np.add.reduceat(held[ids[begin[0] : ends[high - 1]]], begin - begin[0], dtype=np.int64)[others - low]
+        held[own] = 0
+        near = others[shared >= threshold * (sizes[x] + sizes[others] - shared)]
+        if len(near):
+            links[x] += len(near)
+            links[near] += 1
+            roots = np.unique(root[np.append(near, x)])
+            if len(roots) > 1:
+                root[np.isin(root, roots)] = roots[0]
+    rep = rows["rep"].to_numpy()
+    return pd.DataFrame({"same": rows["same"], "rep": rep, "near": rep[root], "links": links})[links > 0]
+
+
+def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-5) -> DataFrame:
     """``doc_id, class_id, n_links`` for every row of ``docs``.
 
     ``class_id`` is the smallest doc_id among all documents that are connected
     through similarities of ``threshold`` or more.  ``n_links`` is the number
-    of other texts that the document's text was verified against; members of a
-    large family link to its central texts only.  Shingles are windows of five
+    of different texts that are as similar to the document's own; equal texts
+    count once, and the links of different texts under one doc_id are added up.
+    Shingles are windows of five
     words, as they stand; a text with fewer words is one shingle.  Texts without
     a word, null ones included, are similar to nothing.  A null doc_id is left
     alone as well.  Repeated rows get equal results, and different texts under
     one doc_id connect all that is similar to either; an empty table gives no rows.
     """
 
-    @F.pandas_udf("array<long>")
-    def all_shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([found.view(np.int64) for found in shingles(texts)], dtype=object)
+    least = least_matches(threshold, tolerance)
+
+    @F.pandas_udf("same binary, shingles array<long>")
+    def all_shingles(texts: pd.Series) -> pd.DataFrame:
+        import xxhash
+
+        rows = [(xxhash.xxh3_128_digest(found.tobytes()), found.view(np.int64)) for found in shingles(texts)]
+        return pd.DataFrame(rows, columns=["same", "shingles"], dtype=object)
+
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_blocks(batches):
+            yield rows.iloc[np.unique(np.concatenate(_likely_pairs(rows, least)))]
+
+    def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_blocks(batches):
+            yield _verified(rows, least, threshold)
 
     sketched = stored(sketch(docs.where("doc_id IS NOT NULL")), "sketches")
     first = F.min(F.struct("doc_id", "minhash")).alias("first")
-    # Different texts can have one doc_id; ``part`` tells them apart.
-    texts = stored(
-        sketched.groupBy("same").agg(first)
-        .select("same", F.col("first.doc_id").alias("rep"), F.xxhash64("same").alias("part"), "first.minhash"),
-        "distinct-texts",
-    )
-    groups = _candidate_groups(texts)
-    # The text that shares most bands with most others is the centre of its family.
-    central = groups.groupBy("rep").agg(F.sum("members").alias("weight"))
-    grouped = stored(texts.drop("same").join(central, "rep"), "grouped-texts")
-    # Most texts are in no group.  At most _MARKS short hashes of those that are
+    texts = stored(sketched.groupBy("same").agg(first).select("same", F.col("first.doc_id").alias("rep"), "first.minhash"), "distinct-texts")
+    columns = [c.split()[0] for c in _BLOCK_ROWS.split(", ")]
+    # The shingles are large, so only texts with a likely partner take them to their blocks.
+    met = stored(_by_block(_in_blocks(texts).select(columns)).mapInPandas(likely, _BLOCK_ROWS), "likely-texts")
+    # Most texts have none.  At most _MARKS short hashes of those that do
     # reach every task, so the others stay out of the shuffle.
     mark = F.pmod(F.xxhash64("rep"), F.lit(_MARKS)).alias("mark")
-    sets = stored(
+    sets = (
         docs.select(F.col("doc_id").alias("rep"), "text")
-        .join(F.broadcast(grouped.select(mark).distinct()), mark == F.col("mark"), "left_semi")
-        .join(grouped, "rep", "left_semi")
-        .dropDuplicates(["rep", "text"]).select("rep", all_shingles("text").alias("shingles")),
-        "shingle-sets",
+        .join(F.broadcast(met.select(mark).distinct()), mark == F.col("mark"), "left_semi")
+        .join(met.select("rep").distinct(), "rep", "left_semi")
+        .select(all_shingles("text").alias("s")).select("s.*").dropDuplicates(["same"])
     )
-
-    def compared(labelled: DataFrame, orders: list[Column]) -> DataFrame:
-        """Links of the members of each group to its first member by each order, unless their labels are equal."""
-        members = groups.drop("members").join(labelled, ["rep", "part"])
-        centres = [F.max(F.struct(order.alias("order"), "rep", "label", "minhash")) for order in orders]
-        chosen = members.groupBy("band").agg(F.array(*centres).alias("c")).select("band", F.explode("c").alias("c"))
-        pairs = (
-            members.join(chosen, "band").where("label != c.label")
-            .where(_still_likely("minhash", "c.minhash", threshold, tolerance))
-            .select(F.least("rep", "c.rep").alias("a"), F.greatest("rep", "c.rep").alias("b")).distinct()
-        )
-        return stored(_verified(pairs, sets, threshold).distinct(), "similarity-links")
-
-    central = compared(grouped.withColumn("label", F.col("rep")), [F.col("weight")])
-    # Until all links are known, the most central neighbour serves as a label:
-    # texts that share it are connected.
-    weights = grouped.select("rep", "weight")
-    ends = central.unionByName(central.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = ends.join(weights, F.col("b") == F.col("rep")).select(F.col("a").alias("rep"), F.struct("weight", "b").alias("n"))
-    labels = near.unionByName(weights.select("rep", F.struct("weight", F.col("rep").alias("b")).alias("n")))
-    labels = labels.groupBy("rep").agg(F.max("n").alias("n")).select("rep", F.col("n.b").alias("label"))
-    links = central.unionByName(compared(grouped.join(labels, "rep"), [F.xxhash64("rep", F.lit(k)) for k in range(others)])).distinct()
-    labels = component_labels(links).withColumnRenamed("node", "rep")
-
-    degree = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count("*").alias("links"))
-    classes = texts.select("same", "rep").join(labels, "rep", "left").join(degree, "rep", "left")
+    found = stored(
+        _by_block(met.join(sets, "same")).mapInPandas(verified, "same binary, rep long, near long, links long"), "similarity-links"
+    )
+    labels = component_labels(found.select(F.col("rep").alias("a"), F.col("near").alias("b"))).withColumnRenamed("node", "rep")
+    degree = found.groupBy("same").agg(F.sum("links").alias("links"))
+    classes = texts.select("same", "rep").join(labels, "rep", "left").join(degree, "same", "left")
     return (
         docs.select("doc_id").join(
-            sketched.join(classes, "same").groupBy("doc_id").agg(F.min(F.coalesce("label", "rep")).alias("class_id"), F.max("links").alias("links")),
+            sketched.select("doc_id", "same").distinct().join(classes, "same")
+            .groupBy("doc_id").agg(F.min(F.coalesce("label", "rep")).alias("class_id"), F.sum("links").alias("links")),
             "doc_id",
             "left",
         )
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"))
+        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"))
     )
 
 
