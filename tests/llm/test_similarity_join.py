@@ -76,6 +76,14 @@ def test_family_built_on_one_template(documents, prose, monkeypatch):
     assert {r.doc_id: r.n_links for r in found} == expected
 
 
+def test_links_between_all_members_of_a_family(documents, prose, monkeypatch):
+    monkeypatch.setattr(similarity_join, "_PART", 64)
+    origin, rows = prose(10, 200), []
+    for i in range(200):
+        rows.append((i, " ".join([*origin[:i], f"new{i}", *origin[i + 1 :]])))
+    assert {r.doc_id: r.n_links for r in join_similar(documents(rows)).collect()} == _links(rows)
+
+
 def test_different_texts_under_one_id(documents, prose):
     one, two = prose(7, 120), prose(8, 120)
     rows = [(5, " ".join(one)), (5, " ".join(two)), (6, " ".join(one[:-1])), (7, " ".join(two[:-1])), (8, "alone here")]
