@@ -139,6 +139,19 @@ def test_stream_publish_files(spark, tmp_path, stop_before_commit):
     assert rejected == {r.file_name for r in expected.rejected.collect()}
 
 
+def test_drop_file_split_over_part_files(spark, tmp_path):
+    folder = tmp_path / "drops"
+    folder.mkdir()
+    lines, store = lines_frame(spark, FILES), str(tmp_path / "split_files")
+    # Headers and first lines come first, so every file with more lines is continued by the second call.
+    for i, part in enumerate(("line_no <= 2", "line_no > 2")):
+        write_file(lines.where(part).orderBy("file_name", "line_no"), str(folder / f"lines-{i}.parquet"))
+        got = stream_files.stream_publish_files(spark, str(folder), "lines-*.parquet", store)
+        expected = normalize_sales(csv_ingest(lines if i else lines.where(part)))
+        assert rowset(got) == rowset(expected.rows)
+        assert rowset(stream_files.rejected_files(spark, store)) == rowset(expected.rejected)
+
+
 def test_executive_report_rerun_gives_same_rows(spark, tmp_path, edge):
     first = rowset(report.executive_report(spark, edge, str(tmp_path)))
     assert rowset(report.executive_report(spark, edge, str(tmp_path))) == first
