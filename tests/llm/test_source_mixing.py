@@ -41,6 +41,16 @@ def test_sample_follows_weights(mixed, side):
     assert sampled == pytest.approx(targets[side], abs=0.06)
 
 
+def test_other_cells_make_up_for_bounded_ones(documents, prose):
+    # German texts of the small source would need 2.9 times the mean weight.
+    rows = [(i, " ".join(prose(i, 20)), "en" if i % 10 else "de", "big" if i // 10 % 4 else "small") for i in range(2000)]
+    targets = {"lang": {"en": 0.83, "de": 0.17}, "source": {"big": 0.58, "small": 0.42}}
+    found = mix_sources(documents(rows), DEFAULT_TOPICS, shares=targets, most=2.0).collect()
+    assert max(r.weight for r in found) == pytest.approx(2.0, abs=0.01)
+    for side, target in targets.items():
+        assert _shares(found, side, lambda r: r.n_tokens * r.probability) == pytest.approx(target, abs=0.002)
+
+
 def test_odd_rows(documents, odd_rows):
     rows = mix_sources(documents(odd_rows, clashing=True), DEFAULT_TOPICS).collect()
     assert len(rows) == len(odd_rows)

@@ -2,7 +2,8 @@
 
 Token counts are summed per cell (source, language, topic).  The cell weights
 are then scaled to the target share of every source, every language and every
-topic in turn, again and again, until all three hold at once.  Each document is
+topic in turn, again and again, until all three hold at once.  No weight may
+exceed a bound; other cells make up for those that reach it.  Each document is
 sampled with a probability proportional to the weight of its cell, so the
 sample has the target mix in expectation.
 """
@@ -44,17 +45,22 @@ def _target_share(tokens: Column, side: str, evenness: float, shares: dict[str,
     return F.coalesce(F.try_element_at(given, F.coalesce(F.col(side), F.lit(""))), F.lit(min(shares.values())))
 
 
-def rake(cells: DataFrame, evenness: float, shares: dict[str, dict[str, float]], rounds: int) -> DataFrame:
-    """``cells`` (source, lang, topic, tokens) with ``weight``, the factor on each cell's tokens."""
+def rake(cells: DataFrame, evenness: float, shares: dict[str, dict[str, float]], most: float, rounds: int) -> DataFrame:
+    """``cells`` (source, lang, topic, tokens) with ``weight``, the factor on each cell's tokens, at most ``most``."""
     targets = {f"_{s}": _target_share(F.col("tokens"), s, evenness, shares.get(s)) for s in _SIDES}
-    cells = cells.withColumns(targets).withColumn("mass", F.col("tokens").cast("double"))
+    part = {f"_{s}_part": F.col("tokens") / F.sum("tokens").over(Window.partitionBy(s)) for s in _SIDES}
+    cells = cells.withColumns(targets | part)
+    total, *sums = cells.agg(F.sum("tokens"), *[F.sum(F.col(f"_{s}") * F.col(f"_{s}_part")) for s in _SIDES]).first()
+    # With targets that add up to all tokens, the mean weight is 1.
+    scale = {s: (total or 1) / (x or 1.0) for s, x in zip(_SIDES, sums)}
+    cells = cells.withColumn("mass", F.col("tokens").cast("double"))
     # Windows over the cells, of which there is one per combination of values;
-    # each step brings one side to its targets and keeps the sum of all mass.
+    # each step brings one side to its targets.  What the bound takes from a
+    # cell, the next steps give to the others of its source, language and topic.
     for _ in range(rounds):
         for side in _SIDES:
-            cells = cells.withColumn(
-                "mass", F.col("mass") * F.col(f"_{side}") / F.sum("mass").over(Window.partitionBy(side))
-            )
+            scaled = F.col("mass") * F.col(f"_{side}") * scale[side] / F.sum("mass").over(Window.partitionBy(side))
+            cells = cells.withColumn("mass", F.least(scaled, F.col("tokens") * most))
     return cells.withColumn("weight", F.col("mass") / F.col("tokens")).select(*_SIDES, "tokens", "mass", "weight")
 
 
@@ -73,9 +79,10 @@ def mix_sources(
     power ``1 - evenness``: 0 keeps the mix as it is and 1 makes all equal.
     ``shares`` gives fixed targets instead, as ``{"lang": {"en": 0.5, ...}}``;
     a value it leaves out gets the smallest of them.  ``weight`` is relative to
-    the mean over all tokens.  The heaviest cells are kept whole; a cell
-    heavier than ``most`` times the mean would need repeats and counts as
-    ``most``.
+    the mean over all tokens.  The heaviest cells are kept whole.  No cell gets
+    more than ``most`` times the weight that keeps the mix as it is; the others
+    of its source, language and topic get more instead.  A target that even
+    this bound cannot reach is missed.
 
     Tokens are words split at white space.  A null source or language is a
     value of its own; a null text has no tokens and is judged by its cell.
@@ -93,11 +100,11 @@ def mix_sources(
         "token-counts",
     )
     # One token more per cell keeps a cell of empty texts from dividing by nothing.
-    cells = counted.groupBy(*_SIDES).agg((F.sum("n_tokens") + 1).alias("tokens"))
-    raked = stored(rake(cells, evenness, shares or {}, rounds), "cell-weights")
+    cells = stored(counted.groupBy(*_SIDES).agg((F.sum("n_tokens") + 1).alias("tokens")), "cells")
+    raked = stored(rake(cells, evenness, shares or {}, most, rounds), "cell-weights")
     total, mass, heaviest = raked.agg(F.sum("tokens"), F.sum("mass"), F.max("weight")).first()
     mean = (mass or 1.0) / (total or 1)
-    full = min(most, (heaviest or 1.0) / mean)
+    full = (heaviest or 1.0) / mean
 
     same = [F.col(f"d.{s}").eqNullSafe(F.col(f"c.{s}")) for s in _SIDES]
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
