@@ -19,7 +19,7 @@ from tillroll.streaming import files as stream_files
 from tillroll.streaming import kpis as stream_kpis
 from tillroll.streaming.common import folded_deltas
 
-from conftest import EDGE_ROWS, make_purchases
+from purchase_rows import EDGE_ROWS, make_purchases
 from test_csv_loading import FILES, lines_frame
 
 

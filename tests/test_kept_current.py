@@ -10,7 +10,7 @@ from tillroll.operators import breakdowns, kpis, stats
 from tillroll.plans import upsert
 from tillroll.streaming import kpis as stream_kpis
 
-from conftest import EDGE_ROWS, make_purchases
+from purchase_rows import EDGE_ROWS, make_purchases
 from test_csv_loading import FILES, HEADER, good_line, lines_frame
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tillroll.operators import breakdowns, kpis, selections, stats
 
-from conftest import make_purchases
+from purchase_rows import make_purchases
 
 TEXT = st.sampled_from(["Montana", "montana", " Montana", "Idaho", "Hawaiʻi", None])
 CATEGORY = st.sampled_from(["Clothing", "Footwear", "clothing", None])

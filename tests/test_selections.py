@@ -7,7 +7,7 @@ import pytest
 from tillroll.functions.labels import AGE_BANDS
 from tillroll.operators import selections
 
-from conftest import EDGE_ROWS, make_purchases
+from purchase_rows import EDGE_ROWS, make_purchases
 
 # Saved selections: (filter_id, dimension, value).  Filter 3 lists location
 # only with NULL, so it keeps nothing; filter 4 repeats a row; filter 5

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import approx, stats
 from tillroll.schema import NUMERIC_COLUMNS, PURCHASE_SCHEMA
 
-from conftest import EDGE_ROWS, make_purchases
+from purchase_rows import EDGE_ROWS, make_purchases
 
 
 def brute_quantile(values, p):
