@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +36,49 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = fresh_folder(spark, purpose)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def rows_of(rows: DataFrame, key: str, chosen: DataFrame, marks: int = 1 << 20) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``chosen``, before a join that drops the rest.
+
+    At most ``marks`` short hashes of the chosen keys reach every task, so most
+    other rows stay out of the shuffle.
+    """
+    mark = F.pmod(F.xxhash64(key), F.lit(marks)).alias("_mark")
+    return rows.join(F.broadcast(chosen.select(mark).distinct()), mark == F.col("_mark"), "left_semi")
+
+
+def in_slices(texts: Iterable[str | None], size: int = 1 << 21) -> Iterator[list[str | None]]:
+    """The texts in lists of about ``size`` characters, so that work on a batch takes bounded memory.
+
+    A longer text is a list of its own.
+    """
+    held, total = [], 0
+    for text in texts:
+        length = len(text or "")
+        if held and total + length > size:
+            yield held
+            held, total = [], 0
+        held.append(text)
+        total += length
+    if held:
+        yield held
+
+
+def by_block(rows: DataFrame) -> DataFrame:
+    """The rows dealt over all shuffle partitions by their ``block``, those of one block in a row."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "block").sortWithinPartitions("block")
+
+
+def whole_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, cut so that none of the blocks is split."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        last = int(np.searchsorted(rows["block"], rows["block"].iloc[-1])) if len(rows) else 0
+        if last:
+            yield rows[:last]
+        rest = rows[last:].reset_index(drop=True)
+    if rest is not None and len(rest):
+        yield rest

@@ -14,7 +14,8 @@ and one link that keeps it connected, never the pairs themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import batched
 from math import comb
 
 import numpy as np
@@ -22,9 +23,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import stored
+from tillroll.llm.common import by_block, stored, whole_blocks
 from tillroll.llm.components import component_labels
-from tillroll.llm.word_windows import hash_windows, hash_words
+from tillroll.llm.word_windows import shingles
 from tillroll.sources.tables import read_table
 
 SHINGLE = 5
@@ -37,15 +38,6 @@ _PART = 512
 _BLOCK_ROWS = "block long, turn int, part int, crossed boolean, same binary, rep long, minhash array<short>"
 
 
-def shingles(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-    """Sorted distinct hashes of each text's shingles; a text shorter than one shingle is one as a whole."""
-    words, counts = hash_words(texts)
-    windows, end = hash_windows(words, SHINGLE), 0
-    for n in counts:
-        start, end = end, end + n
-        yield np.unique(windows[start : end - SHINGLE + 1] if n >= SHINGLE else hash_windows(words[start:end], max(1, n)))
-
-
 def _minhash_factors() -> np.ndarray:
     return np.random.default_rng(5).integers(1, 2**63, _HASHES, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
 
@@ -68,7 +60,7 @@ def sketch(docs: DataFrame) -> DataFrame:
 
         factors = _minhash_factors()
         for texts in batches:
-            rows = [(xxhash.xxh3_128_digest(s.tobytes()), minhashes(s, factors)) if len(s) else (None, None) for s in shingles(texts)]
+            rows = [(xxhash.xxh3_128_digest(s.tobytes()), minhashes(s, factors)) if len(s) else (None, None) for s in shingles(texts, SHINGLE)]
             yield pd.DataFrame(rows, columns=["same", "minhash"], dtype=object)
 
     return docs.select("doc_id", sketched("text").alias("s")).select("doc_id", "s.*").where("same IS NOT NULL")
@@ -102,24 +94,6 @@ def _in_blocks(texts: DataFrame) -> DataFrame:
     return met.select(block.alias("block"), "turn", "part", (F.col("part") != F.col("other")).alias("crossed"), "same").join(texts, "same")
 
 
-def _by_block(rows: DataFrame) -> DataFrame:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, "block").sortWithinPartitions("block")
-
-
-def _whole_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows, cut so that none of the blocks is split."""
-    rest = None
-    for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        last = int(np.searchsorted(rows["block"], rows["block"].iloc[-1])) if len(rows) else 0
-        if last:
-            yield rows[:last]
-        rest = rows[last:].reset_index(drop=True)
-    if rest is not None and len(rest):
-        yield rest
-
-
 def _likely_pairs(rows: pd.DataFrame, least: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Places of both texts of every pair that no step of the comparison drops.
 
@@ -189,18 +163,19 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
     least = least_matches(threshold, tolerance)
 
     @F.pandas_udf("same binary, shingles array<long>")
-    def all_shingles(texts: pd.Series) -> pd.DataFrame:
+    def all_shingles(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         import xxhash
 
-        rows = [(xxhash.xxh3_128_digest(found.tobytes()), found.view(np.int64)) for found in shingles(texts)]
-        return pd.DataFrame(rows, columns=["same", "shingles"], dtype=object)
+        # Eight bytes per word outweigh the texts, so they leave in small frames.
+        for some in batched((s for texts in batches for s in shingles(texts, SHINGLE)), 500):
+            yield pd.DataFrame([(xxhash.xxh3_128_digest(s.tobytes()), s.view(np.int64)) for s in some], columns=["same", "shingles"], dtype=object)
 
     def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _whole_blocks(batches):
+        for rows in whole_blocks(batches):
             yield rows.iloc[np.unique(np.concatenate(_likely_pairs(rows, least)))]
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _whole_blocks(batches):
+        for rows in whole_blocks(batches):
             yield _verified(rows, least, threshold)
 
     sketched = stored(sketch(docs.where("doc_id IS NOT NULL")), "sketches")
@@ -208,7 +183,7 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
     texts = stored(sketched.groupBy("same").agg(first).select("same", F.col("first.doc_id").alias("rep"), "first.minhash"), "distinct-texts")
     columns = [c.split()[0] for c in _BLOCK_ROWS.split(", ")]
     # The shingles are large, so only texts with a likely partner take them to their blocks.
-    met = stored(_by_block(_in_blocks(texts).select(columns)).mapInPandas(likely, _BLOCK_ROWS), "likely-texts")
+    met = stored(by_block(_in_blocks(texts).select(columns)).mapInPandas(likely, _BLOCK_ROWS), "likely-texts")
     # Most texts have none.  At most _MARKS short hashes of those that do
     # reach every task, so the others stay out of the shuffle.
     mark = F.pmod(F.xxhash64("rep"), F.lit(_MARKS)).alias("mark")
@@ -219,7 +194,7 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-
         .select(all_shingles("text").alias("s")).select("s.*").dropDuplicates(["same"])
     )
     found = stored(
-        _by_block(met.join(sets, "same")).mapInPandas(verified, "same binary, rep long, near long, links long"), "similarity-links"
+        by_block(met.join(sets, "same")).mapInPandas(verified, "same binary, rep long, near long, links long"), "similarity-links"
     )
     labels = component_labels(found.select(F.col("rep").alias("a"), F.col("near").alias("b"))).withColumnRenamed("node", "rep")
     degree = found.groupBy("same").agg(F.sum("links").alias("links"))
