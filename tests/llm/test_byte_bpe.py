@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tillroll.llm.byte_bpe import decode_texts, default_tokenizer, encode_texts
+from tillroll.llm.byte_bpe import decode_texts, default_tokenizer, digest_tokens, encode_texts
 from tillroll.sources.tables import read_table
 
 _ODD = [
@@ -35,6 +36,8 @@ def _check(docs, library):
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+    digests = {(r.doc_id, len(r.token_ids) // 4, sha256(r.token_ids).hexdigest(), sha256(r.decoded.encode()).hexdigest()) for r in coded.collect()}
+    assert {tuple(r) for r in digest_tokens(docs, default_tokenizer()).collect()} == digests
 
 
 def test_odd_rows(documents, odd_rows, library):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillroll.llm.common import in_slices
 from tillroll.sources.tables import read_table
 
 # The split pattern of byte-level BPE vocabularies.
@@ -167,7 +169,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     ``tokenizer_file`` is a byte-level BPE ``tokenizer.json`` on the driver.
     No special tokens are added.  A null text has no tokens, as an empty one.
-    A column of ``docs`` named ``token_ids`` is replaced.
+    Very long texts are encoded whole.  Repeated rows get equal ids, and an empty
+    table gives no rows.  A column of ``docs`` named ``token_ids`` is replaced.
     """
     load = _loaded(docs.sparkSession, tokenizer_file)
 
@@ -175,13 +178,17 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = load()
         for texts in batches:
-            yield pd.Series([ids.tobytes() for ids in bpe.encode([t or "" for t in texts])], dtype=object)
+            for some in in_slices(texts):
+                yield pd.Series([ids.tobytes() for ids in bpe.encode([t or "" for t in some])], dtype=object)
 
     return docs.withColumn("token_ids", encode("text"))
 
 
 def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """All columns of ``encoded`` and ``decoded``, the text that ``token_ids`` spells; null ids spell nothing."""
+    """All columns of ``encoded`` and ``decoded``, the text that ``token_ids`` spells; null ids spell nothing.
+
+    A column of ``encoded`` named ``decoded`` is replaced.
+    """
     load = _loaded(encoded.sparkSession, tokenizer_file)
 
     @F.pandas_udf("string")
@@ -198,13 +205,26 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def digest_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every row, by the rules of :func:`encode_texts`.
+
+    The digests are those of the token ids and of the text that these decode to.
+    Ids and decoded texts never leave the task that makes them.
+    """
+    load = _loaded(docs.sparkSession, tokenizer_file)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = load()
+        for texts in batches:
+            for some in in_slices(texts):
+                encoded = bpe.encode([t or "" for t in some])
+                rows = [(len(ids), sha256(ids.tobytes()).hexdigest(), sha256(bpe.decode(ids).encode()).hexdigest()) for ids in encoded]
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digest("text").alias("d")).select("doc_id", "d.*")
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text these decode to."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = decode_texts(encode_texts(docs, default_tokenizer()).drop("text"), default_tokenizer())
-    return coded.select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return digest_tokens(read_table(spark, data_dir, "documents"), default_tokenizer())
