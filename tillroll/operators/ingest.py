@@ -41,7 +41,8 @@ def _cast_problem(column: str, spark_type: str):
     )
 
 
-def _cast_problems():
+def cast_problem():
+    """Why a parsed line does not cast, NULL if it does."""
     return F.coalesce(*[_cast_problem(c, t) for c, t in NUMERIC_TYPES.items()])
 
 
@@ -60,7 +61,7 @@ def normalize_sales(ingested: Ingested) -> Ingested:
     purchase_amount and review_rating double, text columns as written) and
     every rejected file, from parsing or from casting, with a reason.
     """
-    checked = ingested.rows.withColumn("problem", _cast_problems())
+    checked = ingested.rows.withColumn("problem", cast_problem())
     cast_rejected = (
         checked.where(F.col("problem").isNotNull())
         .groupBy("file_name")
@@ -77,7 +78,7 @@ def load_typed(bound: DataFrame, headers: DataFrame) -> Ingested:
     and cast problems are judged together per line, so each file is decided
     by a single aggregate and a single anti-join.
     """
-    checked = bound.withColumn("problem", F.coalesce(F.col("problem"), _cast_problems()))
+    checked = bound.withColumn("problem", F.coalesce(F.col("problem"), cast_problem()))
     rejected = file_rejections(checked, headers)
     typed = checked.join(rejected, "file_name", "left_anti").select(*_typed_columns())
     return Ingested(typed, rejected)

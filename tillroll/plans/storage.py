@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import fresh_folder
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType(), False),
@@ -59,3 +61,14 @@ def only_committed(spark: SparkSession, store: str, table: DataFrame) -> DataFra
     """
     runs = committed_runs(spark, store).select("run_id")
     return table.join(runs, "run_id", "left_semi")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back.
+
+    For an intermediate result that several later steps read: its work is done
+    once, and the loss of an executor never repeats it.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

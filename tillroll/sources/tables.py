@@ -37,3 +37,8 @@ def read_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_page_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved single-value page slices."""
     return read_table(spark, data_dir, "page_slices")
+
+
+def read_store_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which store rang up each purchase, one row per receipt."""
+    return read_table(spark, data_dir, "store_receipts")

@@ -10,7 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, breakdowns, cleaning, customers, kpis, profiling, selections, stats
+from tillroll.operators import (
+    approx,
+    arrivals,
+    baskets,
+    breakdowns,
+    churn_model,
+    cleaning,
+    conform,
+    customers,
+    drop_files,
+    kpis,
+    loyalty,
+    profiling,
+    selections,
+    stats,
+)
 from tillroll.operators.ingest import enrich_flags as _enrich_flags
 from tillroll.operators.ingest import load_typed_lines
 from tillroll.plans import publish, report, storage, upsert
@@ -22,6 +37,7 @@ from tillroll.sources.tables import (
     read_purchase_files,
     read_purchases,
     read_saved_filters,
+    read_store_receipts,
 )
 from tillroll.streaming import breakdowns as stream_breakdowns
 from tillroll.streaming import files as stream_files
@@ -298,6 +314,68 @@ def enrich_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enrich_flags(_purchases(spark, data_dir))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drop_files.resent_files(read_purchase_files(spark, data_dir))
+
+
+def store_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drop_files.store_file_quality(read_purchase_files(spark, data_dir))
+
+
+# Customers over time, and what they buy together
+
+
+def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_model.churn_forecast(_purchases(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.rfm_scores(_purchases(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.cohort_retention(_purchases(spark, data_dir))
+
+
+def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.subscription_history(_purchases(spark, data_dir))
+
+
+def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.cross_sell_pairs(_purchases(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_recommendations(_purchases(spark, data_dir))
+
+
+# Labels and dates
+
+
+def conform_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rows with one spelling per label; :func:`replaced_labels` lists what was replaced."""
+    store = job_folder(spark, "conform_labels", data_dir)
+    conformed = conform.conform_labels(_purchases(spark, data_dir))
+    run_id = storage.last_commit(spark, store)[0] + 1
+    conformed.replacements.write.mode("overwrite").parquet(f"{store}/replaced/run_id={run_id}")
+    storage.commit(spark, store, run_id)
+    return conformed.rows
+
+
+def replaced_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling that the last run of ``conform_labels`` replaced: column, value, replacement and number of rows."""
+    store = job_folder(spark, "conform_labels", data_dir)
+    return spark.read.parquet(f"{store}/replaced/run_id={storage.last_commit(spark, store)[0]}")
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.late_arrivals(_purchases(spark, data_dir), read_store_receipts(spark, data_dir))
+
+
+def season_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.season_label_drift(_purchases(spark, data_dir))
+
+
 # Jobs that write results
 
 
