@@ -37,6 +37,15 @@ def small_dir(data_root) -> str:
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(params=["UTC", "America/New_York"])
+def time_zone(spark, request):
+    """Runs a test in two time zones; results must not depend on the session's."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
 @pytest.fixture()
 def edge(spark):
     return make_purchases(spark, EDGE_ROWS)

@@ -25,14 +25,6 @@ def _date(micros):
     return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).date()
 
 
-@pytest.fixture(params=["UTC", "America/New_York"])
-def time_zone(spark, request):
-    before = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", request.param)
-    yield request.param
-    spark.conf.set("spark.sql.session.timeZone", before)
-
-
 def _purchases(spark, rows):
     """Purchases from ``(customer_id, moment, item, amount, subscription_status)``."""
     plain = [(c, _micros(at), item, amount, status) for c, at, item, amount, status in rows]

@@ -41,6 +41,23 @@ def test_upsert_applies_rows_that_share_the_last_arrival_time(spark, tmp_path):
     assert rowset(upsert.current_customer_value(spark, store)) == rowset(kpis.customer_value(df))
 
 
+def test_upsert_applies_rows_once_in_a_repeated_hour(spark, tmp_path, time_zone):
+    """On 2 November 2025, New York has the hour from 1 to 2 twice: 05:00 to 07:00 UTC."""
+    minute = 60_000_000
+    start = F.lit(1_762_059_600_000_000)  # 05:00 UTC
+    df = make_purchases(spark, EDGE_ROWS).withColumn("ingested_at", F.timestamp_micros(start + (F.col("purchase_id") - 100) * 10 * minute))
+    store = str(tmp_path / "upsert")
+    for part in (df.where("purchase_id < 103"), df.where("purchase_id < 108"), df, df):
+        upsert.customer_value_upsert_run(spark, part, store)
+    assert rowset(upsert.current_customer_value(spark, store)) == rowset(kpis.customer_value(df))
+
+
+def test_months_are_those_of_utc(spark, time_zone):
+    times = [("2025-03-01T01:00:00Z", 5.0), ("2025-02-28T23:59:59.999999Z", 3.0), ("2025-03-31T23:00:00Z", None)]
+    df = spark.createDataFrame(times, "at string, purchase_amount double").withColumn("purchased_at", F.to_timestamp("at"))
+    assert [tuple(r) for r in breakdowns.sales_by_month(df).collect()] == [("2025-02", 3.0, 1), ("2025-03", 5.0, 2)]
+
+
 def test_stream_follows_a_table_stored_as_a_folder(spark, tmp_path):
     df = make_purchases(spark, EDGE_ROWS)
     table, store = str(tmp_path / "purchases.parquet"), str(tmp_path / "store")

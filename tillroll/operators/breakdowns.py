@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import utc_date
 from tillroll.functions.labels import age_group
 from tillroll.functions.ordering import ranked_desc, share_of_total
 
@@ -189,7 +190,7 @@ def payment_top_with_other(df: DataFrame, k: int = 3) -> DataFrame:
 def sales_by_month(df: DataFrame) -> DataFrame:
     """Revenue and purchase rows per calendar month of purchase (UTC), in
     month order: the time trend behind the season labels."""
-    month = F.date_format(F.col("purchased_at"), "yyyy-MM").alias("month")
+    month = F.date_format(utc_date("purchased_at"), "yyyy-MM").alias("month")
     return (
         df.groupBy(month)
         .agg(F.sum(AMOUNT).alias("sales"), F.count(F.lit(1)).alias("orders"))

@@ -38,10 +38,13 @@ def customer_value_upsert_run(
     last, mark = storage.last_commit(spark, store)
     run_id = last + 1
     arrived = purchases
+    # Marks are microseconds since 1970: a local time can occur twice, and depends
+    # on the session.
+    arrival = F.col("ingested_at")
     if mark is not None:
-        at_mark = F.col("ingested_at") == F.to_timestamp(F.lit(mark))
+        at_mark = arrival == F.timestamp_micros(F.lit(int(mark)))
         applied = storage.read_or_empty(spark, f"{store}/at_mark/run_id={last}", purchases.schema)
-        later = arrived.where(F.col("ingested_at") > F.to_timestamp(F.lit(mark)))
+        later = arrived.where(arrival > F.timestamp_micros(F.lit(int(mark))))
         arrived = later.unionByName(arrived.where(at_mark).exceptAll(applied.select(purchases.columns)))
     if upto is not None:
         arrived = arrived.where(F.col("ingested_at") <= F.to_timestamp(F.lit(upto)))
@@ -50,14 +53,13 @@ def customer_value_upsert_run(
     delta = arrived.groupBy("customer_id").agg(
         F.sum("purchase_amount").alias("customer_revenue"),
         F.count(F.lit(1)).alias("orders_per_customer"),
-        F.max("ingested_at").alias("latest_arrival"),
+        F.max(F.unix_micros(arrival)).alias("latest_arrival"),
     )
     delta_path = f"{store}/delta/run_id={run_id}"
     delta.write.mode("overwrite").parquet(delta_path)
     delta = spark.read.parquet(delta_path)
-    high = delta.agg(F.date_format(F.max("latest_arrival"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).collect()[0]["m"]
-    if high is None:
-        high = mark
+    reached = delta.agg(F.max("latest_arrival")).first()[0]
+    high = mark if reached is None else str(reached)
     merged = (
         current_customer_value(spark, store)
         .unionByName(delta.drop("latest_arrival"))
@@ -68,7 +70,7 @@ def customer_value_upsert_run(
         )
     )
     merged.write.mode("overwrite").parquet(f"{store}/table/run_id={run_id}")
-    reached = purchases.where(F.col("ingested_at") == F.to_timestamp(F.lit(high)))
-    reached.write.mode("overwrite").parquet(f"{store}/at_mark/run_id={run_id}")
+    at_high = purchases.where(F.lit(False) if high is None else arrival == F.timestamp_micros(F.lit(int(high))))
+    at_high.write.mode("overwrite").parquet(f"{store}/at_mark/run_id={run_id}")
     storage.commit(spark, store, run_id, high)
     return run_id

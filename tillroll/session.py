@@ -73,7 +73,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 # Version of the stored layout of job outputs and checkpoints.  Raise it when
 # a job's stored format changes, so new runs never resume from old state.
-STORAGE_LAYOUT = 2
+STORAGE_LAYOUT = 3
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
