@@ -50,15 +50,26 @@ def stop_before_commit(monkeypatch):
 def test_publish_replaces_outputs(spark, tmp_path):
     lines = lines_frame(spark, FILES)
     out = str(tmp_path / "published")
+    earlier = publish.publish_tables(spark, lines.where("file_name < 'b'"), out)
     first = rowset(publish.publish_tables(spark, lines, out).clean)
     again = publish.publish_tables(spark, lines, out)
     assert rowset(again.clean) == first
+    # An earlier result is not disturbed by later ones.
+    assert {r.file_name for r in earlier.clean.collect()} == {"a.csv"}
     assert rowset(again.clean) == rowset(normalize_sales(csv_ingest(lines)).rows)
     assert again.raw.count() == csv_ingest(lines).rows.count()
     flagged = spark.table("sales_enriched")
     assert "is_subscribed" in flagged.columns and flagged.count() == len(first)
 
 
+def test_publish_removes_its_staged_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "fresh_folder", lambda spark, purpose: str(tmp_path / purpose))
+    (tmp_path / "kept").mkdir()
+    published = publish.publish_tables(spark, lines_frame(spark, FILES), str(tmp_path / "published"))
+    assert published.clean.count() > 0
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["kept", "published"]
+
+
 def test_incremental_publish_loads_each_file_once(spark, tmp_path, stop_before_commit):
     lines = lines_frame(spark, FILES)
     store = str(tmp_path / "incremental")

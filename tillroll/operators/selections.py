@@ -82,7 +82,7 @@ def page_slice_constraints(page_slices: DataFrame, dims: list[str] = SLICE_DIMEN
     return stacked.where(F.col("value").isNotNull())
 
 
-def _join_kept(rows: DataFrame, matches: DataFrame, dims: list[str], how: str = "inner") -> DataFrame:
+def _join_kept(rows: DataFrame, matches: DataFrame, dims: list[str]) -> DataFrame:
     """Join rows to matched combinations on every dimension, NULL equal to NULL.
 
     The match side's dimension columns are renamed first, so the join is
@@ -93,10 +93,7 @@ def _join_kept(rows: DataFrame, matches: DataFrame, dims: list[str], how: str =
     for d in dims:
         c = rows[d].eqNullSafe(renamed[f"__m_{d}"])
         cond = c if cond is None else cond & c
-    joined = rows.join(renamed, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined
-    return joined.drop(*[f"__m_{d}" for d in dims])
+    return rows.join(renamed, cond).drop(*[f"__m_{d}" for d in dims])
 
 
 def selection_matches(combos: DataFrame, constraints: DataFrame, dims: list[str]) -> DataFrame:
@@ -130,32 +127,38 @@ def selection_matches(combos: DataFrame, constraints: DataFrame, dims: list[str]
     return hits.join(need, "sel_id").where(F.col("got") == F.col("need")).select(*dims, "sel_id")
 
 
-def kept_totals(df: DataFrame, constraints: DataFrame, dims: list[str], keys: list[str] = ()) -> DataFrame:
-    """(sel_id, dims..., keys..., rows, amount_sum, amount_count) over kept rows.
-
-    Rows are pre-aggregated per combination (and extra ``keys``) before they
-    meet the matched combinations, so the join sees aggregates, not rows.
-    """
-    per_combo = df.groupBy(*dims, *keys).agg(
+def _combination_totals(df: DataFrame, dims: list[str], keys: list[str] = ()) -> DataFrame:
+    return df.groupBy(*dims, *keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(AMOUNT).alias("amount_sum"),
         F.count(AMOUNT).alias("amount_count"),
     )
-    combos = per_combo.select(*dims).distinct()
-    matches = selection_matches(combos, constraints, dims)
-    return _join_kept(per_combo, matches, dims)
 
 
-def kept_customer_totals(df: DataFrame, constraints: DataFrame, dims: list[str]) -> DataFrame:
-    """(sel_id, customer_id, rows, amount_sum, amount_count) over kept rows."""
-    return _per_selection_customer(kept_totals(df, constraints, dims, ["customer_id"]))
+def kept_totals(df: DataFrame, constraints: DataFrame, dims: list[str]) -> DataFrame:
+    """(sel_id, dims..., rows, amount_sum, amount_count) over kept rows.
+
+    Rows are pre-aggregated per combination before they meet the matched
+    combinations, so the join sees aggregates, not rows.
+    """
+    per_combo = _combination_totals(df, dims)
+    return _join_kept(per_combo, selection_matches(per_combo.select(*dims), constraints, dims), dims)
+
 
+def kept_customer_totals(df: DataFrame, constraints: DataFrame, dims: list[str]) -> DataFrame:
+    """(sel_id, customer_id, rows, amount_sum, amount_count) over kept rows.
 
-def _per_selection_customer(kept: DataFrame) -> DataFrame:
-    return kept.groupBy("sel_id", "customer_id").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("amount_sum").alias("amount_sum"),
-        F.sum("amount_count").alias("amount_count"),
+    A row that many selections keep travels once, with the list of their ids.  It
+    is dealt by customer and multiplied only there, where its totals end up.
+    """
+    per_combo = _combination_totals(df, dims, ["customer_id"])
+    matches = selection_matches(df.select(*dims).distinct(), constraints, dims)
+    kept = _join_kept(per_combo, matches.groupBy(*dims).agg(F.collect_list("sel_id").alias("sel_ids")), dims)
+    by_customer = kept.select("customer_id", "sel_ids", "rows", "amount_sum", "amount_count").repartition("customer_id")
+    return (
+        by_customer.withColumn("sel_id", F.explode("sel_ids"))
+        .groupBy("sel_id", "customer_id")
+        .agg(F.sum("rows").alias("rows"), F.sum("amount_sum").alias("amount_sum"), F.sum("amount_count").alias("amount_count"))
     )
 
 
@@ -215,24 +218,29 @@ def filtered_breakdowns(df: DataFrame, saved_filters: DataFrame, dims: list[str]
     return _breakdowns_from_kept(kept)
 
 
-def _smallest(ids: DataFrame, key: str) -> DataFrame:
-    """The single row of ``ids`` with the smallest ``key`` (one-row aggregate)."""
-    return ids.agg(F.min(key).alias(key))
+def _first_selection(wanted: DataFrame, key: str, chosen_id: int | None, fields: list[Column]) -> DataFrame:
+    """One row with the ``fields`` of the chosen selection, or of the one with the smallest id; no row if there is none."""
+    if chosen_id is not None:
+        wanted = wanted.where(F.col(key) == chosen_id)
+    return wanted.agg(F.min_by(F.struct(*fields), key).alias("wanted")).where("wanted IS NOT NULL").select("wanted.*")
 
 
 def filter_sales(
     df: DataFrame, saved_filters: DataFrame, filter_id: int | None = None, dims: list[str] = FILTER_DIMENSIONS
 ) -> DataFrame:
-    """Purchase rows kept by one saved selection (the smallest id by default)."""
-    constraints = saved_filter_constraints(saved_filters)
-    if filter_id is None:
-        chosen = _smallest(constraints, "sel_id")
-        constraints = constraints.join(F.broadcast(chosen), "sel_id")
-    else:
-        constraints = constraints.where(F.col("sel_id") == F.lit(filter_id))
-    combos = df.select(*dims).distinct()
-    matches = selection_matches(combos, constraints, dims).drop("sel_id")
-    return _join_kept(df, matches, dims, "left_semi")
+    """Purchase rows kept by one saved selection (the smallest id by default).
+
+    The selection becomes one row with a list of values per dimension.  It is
+    broadcast and filters the rows as they are scanned, so none is shuffled.
+    """
+    lists = [F.collect_set(F.when(F.col("dimension") == d, F.col("value"))).alias(f"_{d}_values") for d in dims]
+    used = [F.coalesce(F.max(F.col("dimension") == d), F.lit(False)).alias(f"_{d}_used") for d in dims]
+    per_filter = saved_filters.groupBy("filter_id").agg(*lists, *used)
+    chosen = _first_selection(per_filter, "filter_id", filter_id, [F.col(c) for c in per_filter.columns if c != "filter_id"])
+    kept = F.lit(True)
+    for d in dims:
+        kept = kept & (~F.col(f"_{d}_used") | F.array_contains(f"_{d}_values", F.col(d)))
+    return df.crossJoin(F.broadcast(chosen)).where(kept).select(*df.columns)
 
 
 def with_age_group(df: DataFrame) -> DataFrame:
@@ -243,20 +251,15 @@ def with_age_group(df: DataFrame) -> DataFrame:
 def slice_sales(
     df: DataFrame, page_slices: DataFrame, slice_id: int | None = None, dims: list[str] = SLICE_DIMENSIONS
 ) -> DataFrame:
-    """Purchase rows matching one page slice (the smallest id by default)."""
-    if slice_id is None:
-        chosen = page_slices.join(F.broadcast(_smallest(page_slices, "slice_id")), "slice_id")
-    else:
-        chosen = page_slices.where(F.col("slice_id") == F.lit(slice_id))
-    constraints = page_slice_constraints(chosen, dims)
-    banded = with_age_group(df)
-    combos = banded.select(*dims).distinct()
-    matches = selection_matches(combos, constraints, dims).drop("sel_id")
-    constrained = _join_kept(banded, matches, dims, "left_semi")
-    # A slice that constrains nothing keeps every row.
-    open_slice = chosen.join(constraints.select("sel_id").distinct(), chosen["slice_id"] == F.col("sel_id"), "left_anti")
-    everything = banded.join(F.broadcast(open_slice.select("slice_id").limit(1)), how="left_semi")
-    return constrained.unionByName(everything).drop("age_group")
+    """Purchase rows matching one page slice (the smallest id by default).
+
+    The slice is one row, broadcast, and filters the rows as they are scanned.
+    """
+    chosen = _first_selection(page_slices, "slice_id", slice_id, [F.col(d).alias(f"_{d}_value") for d in dims])
+    kept = F.lit(True)
+    for d in dims:
+        kept = kept & (F.col(f"_{d}_value").isNull() | (F.col(d) == F.col(f"_{d}_value")))
+    return with_age_group(df).crossJoin(F.broadcast(chosen)).where(kept).select(*df.columns)
 
 
 def slice_kpis(df: DataFrame, page_slices: DataFrame, dims: list[str] = SLICE_DIMENSIONS) -> DataFrame:

@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.storage import stored
 from tillroll.schema import NUMERIC_COLUMNS, NumericColumn
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -119,7 +120,8 @@ def column_statistics(
     max, mean, std (population), constant, iqr, lower_fence, upper_fence,
     iqr_outliers, z_outliers.  Quantiles are exact and interpolated.
     """
-    counts = value_counts(df, columns)
+    # Written once: every statistic below reads this small table, not the rows.
+    counts = stored(value_counts(df, columns), "value-counts")
     nn = F.when(F.col("v").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
     moments = counts.groupBy("column_name").agg(
         F.sum("cnt").alias("rows"),

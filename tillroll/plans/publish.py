@@ -1,8 +1,8 @@
 """Load CSV drop files into published tables: full reloads and appends.
 
-``publish_tables`` replaces three outputs on every run: the raw text table
+``publish_tables`` publishes three outputs anew on every run: the raw text table
 (``raw``), the clean typed table (``clean``) and the list of rejected files
-(``rejected``); it also registers the views ``sales_raw``, ``sales`` and
+(``rejected``); earlier ones stay readable.  It also registers the views ``sales_raw``, ``sales`` and
 ``sales_enriched`` (the clean table plus 0/1 flags) for SQL users.
 
 ``incremental_publish`` appends only files not seen by an earlier finished
@@ -13,7 +13,8 @@ ever loaded twice.
 Both jobs first write the parsed, header-bound lines once to a staging
 folder under the shared checkpoint folder.  Every output is then derived from
 that staged table, so each line is parsed once, and the staged copy cuts the
-lineage: losing an executor later never re-parses the drop files.
+lineage: losing an executor later never re-parses the drop files.  It is removed
+at the end of the run.
 """
 
 from __future__ import annotations
@@ -40,34 +41,50 @@ _SEEN_SCHEMA = T.StructType(
 )
 
 
-def _staged_load(spark: SparkSession, lines: DataFrame) -> tuple[Ingested, Ingested]:
-    """Parse once into staging; return (raw ingest result, typed result)."""
-    staging = fresh_folder(spark, "staging")
-    bound, headers = bind_lines(lines)
-    bound.write.mode("overwrite").parquet(f"{staging}/bound")
-    headers.write.mode("overwrite").parquet(f"{staging}/headers")
-    bound = spark.read.parquet(f"{staging}/bound")
-    headers = spark.read.parquet(f"{staging}/headers")
-    rejected = file_rejections(bound, headers)
-    raw = Ingested(bound.join(rejected, "file_name", "left_anti").drop("problem"), rejected)
-    return raw, load_typed(bound, headers)
+class StagedLines:
+    """Drop-file lines, parsed once and written to a folder of their own under the shared checkpoint folder."""
+
+    def __init__(self, spark: SparkSession, lines: DataFrame):
+        self.spark, self.folder = spark, fresh_folder(spark, "staging")
+        for name, table in zip(("bound", "headers"), bind_lines(lines)):
+            table.write.parquet(f"{self.folder}/{name}")
+        self.bound, self.headers = (spark.read.parquet(f"{self.folder}/{name}") for name in ("bound", "headers"))
+
+    def raw(self) -> Ingested:
+        """Text rows, and the files that do not parse."""
+        rejected = file_rejections(self.bound, self.headers)
+        return Ingested(self.bound.join(rejected, "file_name", "left_anti").drop("problem"), rejected)
+
+    def typed(self) -> Ingested:
+        """Typed rows, and the files that do not parse or cast."""
+        return load_typed(self.bound, self.headers)
+
+    def remove(self) -> None:
+        """Deletes the written lines, once all results are written."""
+        storage.remove_own(self.spark, self.folder)
+
+
+def published_tables(spark: SparkSession, out_dir: str) -> Published:
+    """The tables of the last finished publish."""
+    last, _ = storage.last_commit(spark, out_dir)
+    return Published(*[spark.read.parquet(f"{out_dir}/{name}/run_id={last}") for name in Published._fields])
 
 
 def publish_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> Published:
-    """Reload every drop file and replace the raw, clean and rejected tables.
+    """Reload every drop file and publish the raw, clean and rejected tables anew.
 
-    A rerun, or a restart after a stop, ends with the same contents: each
-    output is overwritten as a whole.  Returns the published tables read back.
+    Each run writes tables of its own and records itself last.  Readers of an
+    earlier publish are not disturbed, and a stopped run is never seen.  Returns
+    the published tables read back; the views always show the latest ones.
     """
-    raw, typed = _staged_load(spark, lines)
-    raw.rows.write.mode("overwrite").parquet(f"{out_dir}/raw")
-    typed.rows.write.mode("overwrite").parquet(f"{out_dir}/clean")
-    typed.rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    published = Published(
-        spark.read.parquet(f"{out_dir}/clean"),
-        spark.read.parquet(f"{out_dir}/raw"),
-        spark.read.parquet(f"{out_dir}/rejected"),
-    )
+    run_id = storage.last_commit(spark, out_dir)[0] + 1
+    staged = StagedLines(spark, lines)
+    raw, typed = staged.raw(), staged.typed()
+    for name, table in {"raw": raw.rows, "clean": typed.rows, "rejected": typed.rejected}.items():
+        table.write.mode("overwrite").parquet(f"{out_dir}/{name}/run_id={run_id}")
+    storage.commit(spark, out_dir, run_id)
+    staged.remove()
+    published = published_tables(spark, out_dir)
     published.raw.createOrReplaceTempView("sales_raw")
     published.clean.createOrReplaceTempView("sales")
     enrich_flags(published.clean).createOrReplaceTempView("sales_enriched")
@@ -108,7 +125,8 @@ def incremental_publish_run(spark: SparkSession, lines: DataFrame, store: str) -
     last, _ = storage.last_commit(spark, store)
     run_id = last + 1
     new_lines = lines.join(seen_files(spark, store).select("file_name"), "file_name", "left_anti")
-    raw, typed = _staged_load(spark, new_lines)
+    staged = StagedLines(spark, new_lines)
+    typed = staged.typed()
     typed.rows.write.mode("overwrite").parquet(f"{store}/clean/run_id={run_id}")
     typed.rejected.write.mode("overwrite").parquet(f"{store}/rejected/run_id={run_id}")
     # Every file of the run is now seen, also one holding only a header line.
@@ -119,4 +137,5 @@ def incremental_publish_run(spark: SparkSession, lines: DataFrame, store: str) -
     )
     status.write.mode("overwrite").parquet(f"{store}/seen/run_id={run_id}")
     storage.commit(spark, store, run_id)
+    staged.remove()
     return run_id

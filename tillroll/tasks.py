@@ -27,11 +27,9 @@ from tillroll.operators import (
     stats,
 )
 from tillroll.operators.ingest import enrich_flags as _enrich_flags
-from tillroll.operators.ingest import load_typed_lines
 from tillroll.plans import publish, report, storage, upsert
 from tillroll.session import job_folder
 from tillroll.sources.csv_drops import Ingested
-from tillroll.sources.csv_drops import csv_ingest as _csv_ingest
 from tillroll.sources.tables import (
     read_page_slices,
     read_purchase_files,
@@ -273,7 +271,11 @@ def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rows_of(spark: SparkSession, job: str, data_dir: str, loaded: Ingested) -> DataFrame:
-    """The loaded rows; the rejected files are written down for :func:`rejected_files`."""
+    """The loaded rows; the rejected files are written down for :func:`rejected_files`.
+
+    Both come from lines that are parsed once and stay in the checkpoint folder,
+    since the rows are read from there.
+    """
     store = job_folder(spark, job, data_dir)
     run_id = storage.last_commit(spark, store)[0] + 1
     loaded.rejected.write.mode("overwrite").parquet(f"{store}/rejected/run_id={run_id}")
@@ -289,12 +291,12 @@ def rejected_files(spark: SparkSession, data_dir: str, job: str = "csv_ingest")
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text rows of every accepted drop file; :func:`rejected_files` lists the others."""
-    return _rows_of(spark, "csv_ingest", data_dir, _csv_ingest(read_purchase_files(spark, data_dir)))
+    return _rows_of(spark, "csv_ingest", data_dir, publish.StagedLines(spark, read_purchase_files(spark, data_dir)).raw())
 
 
 def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every drop file that parses and casts cleanly; :func:`rejected_files` lists the others."""
-    return _rows_of(spark, "normalize_sales", data_dir, load_typed_lines(read_purchase_files(spark, data_dir)))
+    return _rows_of(spark, "normalize_sales", data_dir, publish.StagedLines(spark, read_purchase_files(spark, data_dir)).typed())
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
