@@ -48,5 +48,13 @@ def test_labels_of_one_kind_and_none(documents):
     docs = documents(_documents(range(1, 5)))
     found = find_candidates(docs)
     assert all(not r.is_secret for r in scan_secrets(docs, found.withColumn("secret", F.lit(0))).collect())
-    assert all(r.is_secret for r in scan_secrets(docs, found.withColumn("secret", F.lit(None).cast("int"))).collect())
+    assert all(r.is_secret is None for r in scan_secrets(docs, found.withColumn("secret", F.lit(None).cast("int"))).collect())
     assert scan_secrets(documents([]), found.withColumn("secret", F.lit(1))).count() == 0
+
+
+def test_many_copies_of_few_findings(documents):
+    """Copies must neither crowd out the other labels nor vanish together when few findings are chosen."""
+    docs = documents(_documents([1, 2] * 1500))
+    findings = find_candidates(docs).withColumn("secret", F.col("before").isin("=").cast("int"))
+    judged = scan_secrets(documents(_documents([1, 2])), findings, max_findings=20).collect()
+    assert {r.doc_id: r.is_secret for r in judged} == {2: True, 3: False, 4: True, 5: False}

@@ -15,15 +15,16 @@ from tillroll.session import fresh_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def chosen_rows(df: DataFrame, rows: int, by: str = "doc_id") -> DataFrame:
-    """At most ``rows`` rows, chosen by a hash of ``by``, in the order of that hash.
+def chosen_rows(df: DataFrame, rows: int, *by: str) -> DataFrame:
+    """At most ``rows`` rows, chosen by a hash of the columns ``by``, in the order of that hash.
 
     A cut on the hash, set by the number of rows, comes first.  So only a few
     times ``rows`` are ever sorted in one place, however large the table is.
+    ``by`` should tell rows apart: those that agree on it stay or go together.
     """
     share = min(1.0, 4 * rows / max(1, df.count()))
-    place = F.xxhash64(by)
-    return df.where(F.pmod(place, F.lit(1 << 40)) < int(share * (1 << 40))).orderBy(place, by).limit(rows)
+    place = F.xxhash64(*by)
+    return df.where(F.pmod(place, F.lit(1 << 40)) < int(share * (1 << 40))).orderBy(place, *by).limit(rows)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

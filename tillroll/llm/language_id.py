@@ -38,11 +38,12 @@ def learn_dictionaries(docs: DataFrame, texts_per_language: int = 400, chars_per
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     # The cut on the hash leaves a few times the texts that are wanted, so that
-    # no task ranks all texts of a common language.
+    # no task ranks all texts of a common language.  The counts have one row per
+    # language and are broadcast, so the cut comes before anything is shuffled.
     counts = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
     chosen = (
-        labelled.select("doc_id", "lang").join(counts, "lang").where(draw * F.col("texts") < 4 * texts_per_language)
+        labelled.select("doc_id", "lang").join(F.broadcast(counts), "lang").where(draw * F.col("texts") < 4 * texts_per_language)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= texts_per_language).select("doc_id").collect()
     )
@@ -88,7 +89,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
     margin below ``min_margin`` is too narrow and ``accepted`` is false.  Ties
     go to the first language in alphabetical order.  A text that is null or
     has no letter is ``und``, with score 0, and not accepted.  Only the text is
-    looked at.  Columns with these three names are replaced.
+    looked at, whole.  Repeated rows get equal results, and an empty table gives no rows.  Columns with these three names are replaced.
     """
     known = docs.sparkSession.sparkContext.broadcast(dictionaries)
 

@@ -129,13 +129,15 @@ def score_quality(
     a hash of doc_id, are used for training.  A document is accepted unless its
     score is below one half and below that of all but ``max_loss`` of the good
     held-out documents.  A text that is null or has no word scores 0 and is
-    rejected.  Without both good and bad labels every other text scores 1.
-    Repeated rows get equal scores; an empty table gives no rows.
+    rejected.  With fewer than eight good or eight bad labels there is nothing to
+    learn, and every other text scores 1.  Very long texts are read whole.  Ties do not
+    matter, as each document is scored on its own.  Repeated rows get equal scores;
+    other columns are ignored, and an empty table gives no rows.
     """
     described = stored(describe(docs), "quality-views")
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    labelled = chosen_rows(described.join(known, "doc_id"), max_labelled).toPandas()
-    other = chosen_rows(described.join(known, "doc_id", "left_anti"), max_unlabelled).toPandas()
+    labelled = chosen_rows(described.join(known, "doc_id"), max_labelled, "doc_id").toPandas()
+    other = chosen_rows(described.join(known, "doc_id", "left_anti"), max_unlabelled, "doc_id").toPandas()
     y = labelled["quality"].to_numpy(float)
     has_text = F.element_at("text_view", -1) > 0
     if min((y == 0).sum(), (y == 1).sum()) < 8:

@@ -87,21 +87,27 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, max_findings: int = 20000
     """Every candidate of ``docs`` with ``probability`` and ``is_secret``.
 
     ``findings`` has the columns of :func:`find_candidates` and ``secret``, 1
-    for a true secret and 0 for a false finding; at most ``max_findings`` of
-    them, chosen by a hash, train the forest.  A candidate is a secret from
-    probability one half on.  With labels of one kind only, all candidates get
-    that label.  Documents without a candidate, null and empty texts included,
-    give no rows; repeated rows give repeated findings.
+    for a true secret and 0 for a false finding.  Equal findings, with the same words
+    around them, count once; at most ``max_findings``, chosen by a hash, train the
+    forest.  Its dictionary holds the 400 most frequent words of all documents.
+
+    A candidate is a secret from probability one half on.  With labels of one kind
+    only, all candidates get that label.  Without any label nothing is judged, and
+    both columns are null.  Documents without a candidate, null and empty texts included,
+    give no rows, nor does an empty table.  Very long texts are read whole, repeated rows give
+    repeated findings, and other columns are ignored.
     """
     dictionary = learn_dictionary(docs)
-    chosen = chosen_rows(findings.where("secret IN (0, 1)"), max_findings, by="candidate")
+    distinct = ["candidate", "before2", "before", "after", "secret"]
+    known = stored(findings.where("secret IN (0, 1)").dropDuplicates(distinct), "distinct-findings")
+    chosen = chosen_rows(known, max_findings, *distinct)
     labelled = stored(_features(chosen, dictionary).withColumn("label", F.col("secret").cast("double")), "labelled-findings")
     candidates = _features(find_candidates(docs), dictionary)
     scored = ["doc_id", "path", "word_no", "candidate", "probability", "is_secret"]
     kinds = [r.label for r in labelled.select("label").distinct().collect()]
     if len(kinds) < 2:
-        only = kinds[0] if kinds else 1.0
-        return candidates.withColumns({"probability": F.lit(only), "is_secret": F.lit(only > 0)}).select(scored)
+        only = F.lit(kinds[0] if kinds else None).cast("double")
+        return candidates.withColumns({"probability": only, "is_secret": only > 0}).select(scored)
 
     hasher = FeatureHasher(inputCols=_NUMBERS + [f"{w}_word" for w in _WORDS], outputCol="features", numFeatures=512)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=11, featureSubsetStrategy="0.2", probabilityCol="chances")
