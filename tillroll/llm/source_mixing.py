@@ -17,6 +17,8 @@ from tillroll.llm.common import WORD, stored
 from tillroll.sources.tables import read_table
 
 _SIDES = ["source", "lang", "topic"]
+# Rounds of raking between two looks at the targets.
+_AT_ONCE = 4
 
 # Topic: terms that mark it.  A document belongs to the first that it mentions.
 DEFAULT_TOPICS = {
@@ -45,8 +47,13 @@ def _target_share(tokens: Column, side: str, evenness: float, shares: dict[str,
     return F.coalesce(F.try_element_at(given, F.coalesce(F.col(side), F.lit(""))), F.lit(min(shares.values())))
 
 
-def rake(cells: DataFrame, evenness: float, shares: dict[str, dict[str, float]], most: float, rounds: int) -> DataFrame:
-    """``cells`` (source, lang, topic, tokens) with ``weight``, the factor on each cell's tokens, at most ``most``."""
+def rake(cells: DataFrame, evenness: float, shares: dict[str, dict[str, float]], most: float, tolerance: float, max_rounds: int) -> DataFrame:
+    """``cells`` (source, lang, topic, tokens) with ``weight``, the factor on each cell's tokens, at most ``most``.
+
+    ``missed`` is the largest relative distance of the cell's source, language or
+    topic from its target.  The rounds end once none is over ``tolerance``, or
+    when they bring the targets no closer.
+    """
     targets = {f"_{s}": _target_share(F.col("tokens"), s, evenness, shares.get(s)) for s in _SIDES}
     part = {f"_{s}_part": F.col("tokens") / F.sum("tokens").over(Window.partitionBy(s)) for s in _SIDES}
     cells = cells.withColumns(targets | part)
@@ -57,11 +64,20 @@ def rake(cells: DataFrame, evenness: float, shares: dict[str, dict[str, float]],
     # Windows over the cells, of which there is one per combination of values;
     # each step brings one side to its targets.  What the bound takes from a
     # cell, the next steps give to the others of its source, language and topic.
-    for _ in range(rounds):
-        for side in _SIDES:
-            scaled = F.col("mass") * F.col(f"_{side}") * scale[side] / F.sum("mass").over(Window.partitionBy(side))
-            cells = cells.withColumn("mass", F.least(scaled, F.col("tokens") * most))
-    return cells.withColumn("weight", F.col("mass") / F.col("tokens")).select(*_SIDES, "tokens", "mass", "weight")
+    def reached(side: str) -> Column:
+        """Mass of the cell's value, relative to its target."""
+        return F.sum("mass").over(Window.partitionBy(side)) / (F.col(f"_{side}") * scale[side])
+
+    before = float("inf")
+    for _ in range(0, max_rounds, _AT_ONCE):
+        for side in _SIDES * _AT_ONCE:
+            cells = cells.withColumn("mass", F.least(F.col("mass") / reached(side), F.col("tokens") * most))
+        cells = stored(cells.withColumn("missed", F.greatest(*[F.abs(reached(s) - 1) for s in _SIDES])), "raked-cells")
+        worst = cells.agg(F.max("missed")).first()[0] or 0.0
+        if worst <= tolerance or worst > 0.99 * before:
+            break
+        before = worst
+    return cells.withColumn("weight", F.col("mass") / F.col("tokens")).select(*_SIDES, "tokens", "mass", "weight", "missed")
 
 
 def mix_sources(
@@ -70,10 +86,11 @@ def mix_sources(
     evenness: float = 0.15,
     shares: dict[str, dict[str, float]] | None = None,
     most: float = 2.0,
-    rounds: int = 8,
+    tolerance: float = 0.001,
+    max_rounds: int = 64,
     seed: int = 17,
 ) -> DataFrame:
-    """``doc_id, source, lang, topic, n_tokens, weight, probability, sampled`` for every document.
+    """``doc_id, source, lang, topic, n_tokens, weight, missed, probability, sampled`` for every document.
 
     The target of a source, language or topic is its share of all tokens to the
     power ``1 - evenness``: 0 keeps the mix as it is and 1 makes all equal.
@@ -81,13 +98,15 @@ def mix_sources(
     a value it leaves out gets the smallest of them.  ``weight`` is relative to
     the mean over all tokens.  The heaviest cells are kept whole.  No cell gets
     more than ``most`` times the weight that keeps the mix as it is; the others
-    of its source, language and topic get more instead.  A target that even
-    this bound cannot reach is missed.
+    of its source, language and topic get more instead.  ``missed`` tells by how much,
+    relatively, the document's source, language or topic still misses its target: at most
+    ``tolerance``, unless the bound or conflicting targets keep it away or ``max_rounds`` are over.
 
     Tokens are words split at white space.  A null source or language is a
     value of its own; a null text has no tokens and is judged by its cell.
     The draw depends on doc_id and ``seed`` alone, so repeated rows stay or go
-    together.  An empty table gives no rows.
+    together.  Very long texts are read whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     counted = stored(
         docs.select(
@@ -101,7 +120,7 @@ def mix_sources(
     )
     # One token more per cell keeps a cell of empty texts from dividing by nothing.
     cells = stored(counted.groupBy(*_SIDES).agg((F.sum("n_tokens") + 1).alias("tokens")), "cells")
-    raked = stored(rake(cells, evenness, shares or {}, most, rounds), "cell-weights")
+    raked = rake(cells, evenness, shares or {}, most, tolerance, max_rounds)
     total, mass, heaviest = raked.agg(F.sum("tokens"), F.sum("mass"), F.max("weight")).first()
     mean = (mass or 1.0) / (total or 1)
     full = (heaviest or 1.0) / mean
@@ -111,7 +130,7 @@ def mix_sources(
     return (
         counted.alias("d")
         .join(raked.alias("c"), same)
-        .select("d.*", (F.col("weight") / mean).alias("weight"))
+        .select("d.*", (F.col("weight") / mean).alias("weight"), "missed")
         .withColumn("probability", F.least(F.lit(1.0), F.col("weight") / full))
         .withColumn("sampled", draw < F.col("probability"))
     )
