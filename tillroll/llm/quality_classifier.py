@@ -1,21 +1,20 @@
 """A quality classifier trained by co-training.
 
 Two classifiers look at different views of a document: one at its text, one at
-the page data that came with it (source, language, length).  In each round, each
-labels the unlabelled documents it is surest of, for the other to learn from.
-Labelled documents that neither has seen then calibrate both and weigh them
-against each other.  Training uses a bounded sample; the combined classifier
-scores every document.
+the page data that came with it (source, language, length).  In each round, both score
+all unlabelled documents, and each passes some of those it is sure of to the other
+to learn from.  Labelled documents that neither has seen then calibrate both and weigh
+them against each other.  The combined classifier scores every document.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import chosen_rows, stored
@@ -69,23 +68,27 @@ class Logistic:
 
 
 class CoTrained:
-    """Two classifiers, trained on each other's surest labels, and their calibrated combination."""
+    """Two classifiers, trained on each other's sure labels, and their calibrated combination.
 
-    def __init__(self, views: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndarray], rounds: int, per_round: int, max_loss: float):
+    ``sure(models, counts, number)`` gives, for each of the models and each label, views
+    and keys of documents that the model is sure bear this label.  Those whose key is in
+    ``labelled`` are left out, as their labels are known.
+    """
+
+    def __init__(self, views: list[np.ndarray], y: np.ndarray, labelled: set[int], sure: Callable, rounds: int, per_round: int, max_loss: float):
         held = np.arange(len(y)) % 4 == 0
         seen = [[v[~held]] for v in views], [[y[~held]] for _ in views]
-        free = [np.ones(len(u), bool) for u in unlabelled]
-        for _ in range(rounds):
+        taken = [set(labelled), set(labelled)]
+        for number in range(rounds):
             self.models = [Logistic(np.concatenate(x), np.concatenate(t)) for x, t in zip(*seen, strict=True)]
-            for teacher, pupil in ((0, 1), (1, 0)):
-                logit = self.models[teacher].logit(unlabelled[teacher])
-                # Pseudo-labels in the proportion of the true ones, and only sure ones.
-                for label, share in ((1, y.mean()), (0, 1 - y.mean())):
-                    sure = np.flatnonzero(free[pupil] & ((logit if label else -logit) > 3))
-                    sure = sure[np.argsort(-np.abs(logit[sure]), kind="stable")][: max(1, int(share * per_round))]
-                    free[pupil][sure] = False
-                    seen[0][pupil].append(unlabelled[pupil][sure])
-                    seen[1][pupil].append(np.full(len(sure), float(label)))
+            # Pseudo-labels come in the proportion of the true ones.
+            counts = [max(1, int(share * per_round)) for share in (1 - y.mean(), y.mean())]
+            for teacher, label, found, keys in sure(self.models, counts, number):
+                pupil = 1 - teacher
+                new = np.array([k not in taken[pupil] for k in keys], bool)
+                taken[pupil].update(keys)
+                seen[0][pupil].append(found[pupil][new])
+                seen[1][pupil].append(np.full(new.sum(), float(label)))
         self.models = [Logistic(np.concatenate(x), np.concatenate(t)) for x, t in zip(*seen, strict=True)]
         self.combined = Logistic(self._logits([v[held] for v in views]), y[held])
         good = self.score([v[held] for v in views])[y[held] == 1]
@@ -114,19 +117,53 @@ def describe(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", views("text", "source", "lang").alias("v")).select("doc_id", "v.*")
 
 
+def _stacked(rows: pd.DataFrame) -> list[np.ndarray]:
+    widths = {"text_view": 133, "page_view": _SOURCES + _LANGS + _LENGTHS}
+    return [np.array(rows[c].tolist(), float).reshape(len(rows), w) for c, w in widths.items()]
+
+
+def _sure_documents(described: DataFrame, models: list[Logistic], counts: list[int], number: int) -> Iterator[tuple]:
+    """For each model and label, ``counts[label]`` of all documents whose label the model is sure of.
+
+    They are chosen by a hash of the text's view, so they are spread over the whole
+    corpus, and copies of a text are one document.  Tasks return only as many as are wanted in all.
+    """
+    columns = ["teacher", "label", "place", "key", "text_view", "page_view"]
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = {(teacher, label): [] for teacher in (0, 1) for label in (0, 1)}
+        for rows in batches:
+            views = _stacked(rows)
+            for (teacher, label), held in best.items():
+                logit = models[teacher].logit(views[teacher])
+                found = rows[(logit if label else -logit) > 3].assign(teacher=teacher, label=label)[columns]
+                held[:] = [pd.concat([*held, found]).drop_duplicates("key").nsmallest(counts[label], "place")]
+        yield from (rows for held in best.values() for rows in held)
+
+    placed = described.withColumn("place", F.xxhash64("key", F.lit(number)))
+    schema = "teacher int, label int, place long, key long, text_view array<float>, page_view array<float>"
+    sure = placed.select("place", "key", "text_view", "page_view").mapInPandas(choose, schema)
+    first = Window.partitionBy("teacher", "label").orderBy("place")
+    rows = sure.dropDuplicates(["teacher", "label", "key"]).withColumn("n", F.row_number().over(first))
+    wanted = rows.where(F.col("n") <= F.when(F.col("label") == 1, counts[1]).otherwise(counts[0])).toPandas()
+    for (teacher, label), found in wanted.sort_values(["teacher", "label", "n"]).groupby(["teacher", "label"]):
+        yield teacher, label, _stacked(found), found["key"].tolist()
+
+
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 8000,
-    max_unlabelled: int = 8000,
     rounds: int = 4,
+    per_round: int = 800,
     max_loss: float = 0.01,
 ) -> DataFrame:
     """``doc_id, score, accepted`` for every row of ``docs``.
 
     ``labels`` holds ``doc_id, quality`` with 1 for good and 0 for bad.  At most
-    ``max_labelled`` labelled and ``max_unlabelled`` other documents, chosen by
-    a hash of doc_id, are used for training.  A document is accepted unless its
+    ``max_labelled`` labelled documents, chosen by a hash of doc_id, are used for
+    training.  In each of the ``rounds``, each classifier labels ``per_round`` of all
+    other documents for the other one.  A document is accepted unless its
     score is below one half and below that of all but ``max_loss`` of the good
     held-out documents.  A text that is null or has no word scores 0 and is
     rejected.  With fewer than eight good or eight bad labels there is nothing to
@@ -134,20 +171,18 @@ def score_quality(
     matter, as each document is scored on its own.  Repeated rows get equal scores;
     other columns are ignored, and an empty table gives no rows.
     """
-    described = stored(describe(docs), "quality-views")
+    described = stored(describe(docs).withColumn("key", F.xxhash64("text_view")), "quality-views")
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     labelled = chosen_rows(described.join(known, "doc_id"), max_labelled, "doc_id").toPandas()
-    other = chosen_rows(described.join(known, "doc_id", "left_anti"), max_unlabelled, "doc_id").toPandas()
     y = labelled["quality"].to_numpy(float)
     has_text = F.element_at("text_view", -1) > 0
     if min((y == 0).sum(), (y == 1).sum()) < 8:
         return described.select("doc_id", F.when(has_text, 1.0).otherwise(0.0).alias("score"), has_text.alias("accepted"))
 
-    def stacked(rows: pd.DataFrame) -> list[np.ndarray]:
-        widths = {"text_view": 133, "page_view": _SOURCES + _LANGS + _LENGTHS}
-        return [np.array(rows[c].tolist(), float).reshape(len(rows), w) for c, w in widths.items()]
+    def sure(models: list[Logistic], counts: list[int], number: int) -> Iterator[tuple]:
+        return _sure_documents(described.where(has_text), models, counts, number)
 
-    model = CoTrained(stacked(labelled), y, stacked(other), rounds, max_unlabelled // 10, max_loss)
+    model = CoTrained(_stacked(labelled), y, set(labelled["key"]), sure, rounds, per_round, max_loss)
 
     @F.pandas_udf("double")
     def score(text: pd.Series, page: pd.Series) -> pd.Series:
