@@ -8,7 +8,20 @@ import duckdb
 import pytest
 
 from tillroll import tasks
-from tillroll.operators import breakdowns, cleaning, customers, ingest, kpis, profiling, selections, stats
+from tillroll.operators import (
+    breakdowns,
+    cleaning,
+    customer_master,
+    customers,
+    ingest,
+    kpis,
+    markets,
+    profiling,
+    receipts,
+    selections,
+    significance,
+    stats,
+)
 from tillroll.plans import report
 from tillroll.streaming import breakdowns as stream_breakdowns
 
@@ -65,6 +78,10 @@ CASES = {
     "stream_filtered_kpis": selections.FILTERED_KPIS_SQL,
     "sales_by_month": breakdowns.SALES_BY_MONTH_SQL,
     "latest_purchases": cleaning.LATEST_PURCHASES_SQL,
+    "customer_master": customer_master.CUSTOMER_MASTER_SQL,
+    "receipt_reconciliation": receipts.RECEIPT_RECONCILIATION_SQL,
+    "order_value_tests": significance.ORDER_VALUE_TESTS_SQL,
+    "similar_markets": markets.SIMILAR_MARKETS_SQL,
 }
 
 
@@ -92,7 +109,7 @@ def sort_key(row):
 def duck(small_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["purchases", "purchase_files", "saved_filters", "page_slices"]:
+    for t in ["purchases", "purchase_files", "saved_filters", "page_slices", "store_receipts"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small_dir}/{t}.parquet')")
     return con
 

@@ -86,3 +86,8 @@ def churn_flag(risk: Column, prev="previous_purchases") -> Column:
     return F.when(
         (risk == F.lit("High Risk")) & (_col(prev) < CHURN_BELOW_PURCHASES), F.lit(1)
     ).otherwise(F.lit(0))
+
+
+def plain_name(c) -> Column:
+    """A name in lower case, without white space at its ends."""
+    return F.lower(F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r")))

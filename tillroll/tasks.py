@@ -22,12 +22,16 @@ from tillroll.operators import (
     drop_files,
     kpis,
     loyalty,
+    markets,
     profiling,
+    receipts,
     selections,
+    significance,
     stats,
 )
+from tillroll.operators.customer_master import customer_master as _customer_master
 from tillroll.operators.ingest import enrich_flags as _enrich_flags
-from tillroll.plans import publish, report, storage, upsert
+from tillroll.plans import consolidate, publish, report, storage, upsert
 from tillroll.session import job_folder
 from tillroll.sources.csv_drops import Ingested
 from tillroll.sources.tables import (
@@ -351,6 +355,25 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_recommendations(_purchases(spark, data_dir))
 
 
+def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _customer_master(_purchases(spark, data_dir))
+
+
+def order_value_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return significance.order_value_tests(_purchases(spark, data_dir))
+
+
+# Places and what they sell
+
+
+def similar_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.similar_markets(_purchases(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.demand_forecast(_purchases(spark, data_dir))
+
+
 # Labels and dates
 
 
@@ -374,6 +397,10 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.late_arrivals(_purchases(spark, data_dir), read_store_receipts(spark, data_dir))
 
 
+def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return receipts.receipt_reconciliation(_purchases(spark, data_dir), read_store_receipts(spark, data_dir))
+
+
 def season_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.season_label_drift(_purchases(spark, data_dir))
 
@@ -381,6 +408,18 @@ def season_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs that write results
 
 
+def consolidated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sales of the feed and the drop files, each once; :func:`files_left_out` lists the files not used."""
+    out = job_folder(spark, "consolidated_sales", data_dir)
+    lines = read_purchase_files(spark, data_dir)
+    return consolidate.consolidate_sales(spark, _purchases(spark, data_dir), read_store_receipts(spark, data_dir), lines, out).sales
+
+
+def files_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop files that the last run of ``consolidated_sales`` left out, each with a reason."""
+    return consolidate.last_consolidated(spark, job_folder(spark, "consolidated_sales", data_dir)).left_out
+
+
 def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "executive_report", data_dir)
     return report.executive_report(spark, _purchases(spark, data_dir), out)
