@@ -47,7 +47,7 @@ def similar_markets(df: DataFrame, markets: int = 3) -> DataFrame:
 
 SIMILAR_MARKETS_SQL = """
 WITH named AS (
-  SELECT LOWER(TRIM(location, E' \\t\\n\\v\\f\\r')) AS place, LOWER(TRIM(item_purchased, E' \\t\\n\\v\\f\\r')) AS item
+  SELECT LOWER(TRIM(location, E' \\t\\n\\x0B\\f\\r')) AS place, LOWER(TRIM(item_purchased, E' \\t\\n\\x0B\\f\\r')) AS item
   FROM purchases
 ), mixes AS (
   SELECT place AS location, item, CAST(COUNT(*) AS DOUBLE) AS n FROM named

@@ -79,8 +79,8 @@ ORDER_VALUE_TESTS_SQL = """
 WITH dims AS (
   SELECT *, ROW_NUMBER() OVER () AS row_no FROM purchases WHERE purchase_amount IS NOT NULL
 ), orders AS (
-  SELECT 'gender' AS dimension, LOWER(TRIM(gender, E' \\t\\n\\v\\f\\r')) AS grp, * FROM dims
-  UNION ALL SELECT 'payment_method', LOWER(TRIM(payment_method, E' \\t\\n\\v\\f\\r')), * FROM dims
+  SELECT 'gender' AS dimension, LOWER(TRIM(gender, E' \\t\\n\\x0B\\f\\r')) AS grp, * FROM dims
+  UNION ALL SELECT 'payment_method', LOWER(TRIM(payment_method, E' \\t\\n\\x0B\\f\\r')), * FROM dims
   UNION ALL SELECT 'discount_applied', CASE WHEN LOWER(discount_applied) = 'yes' THEN 'yes' ELSE 'no' END, * FROM dims
   UNION ALL SELECT 'promo_code_used', CASE WHEN LOWER(promo_code_used) = 'yes' THEN 'yes' ELSE 'no' END, * FROM dims
 ), groups AS (
