@@ -53,7 +53,7 @@ def current_breakdowns(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stream_sales_breakdowns(
-    spark: SparkSession, folder: str, name_glob: str, store: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, name_glob: str, store: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Stream purchase files into the running breakdowns; return them."""
     stream = read_stream(spark, folder, name_glob, files_per_batch).select(*BREAKDOWN_COLUMNS, "purchase_amount")

@@ -1,7 +1,7 @@
 """Shared pieces of the streaming jobs.
 
 Every job reads a table folder as a file stream, in stored order, a bounded
-number of files per micro-batch.  Sinks are ``foreachBatch`` functions that
+size of files per micro-batch.  Sinks are ``foreachBatch`` functions that
 write each batch's output under ``run_id=<batch id>`` with overwrite, then
 record the batch as committed.  Structured Streaming replays a batch whose
 offsets were logged but not committed, and the replay overwrites the same
@@ -22,22 +22,30 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.plans import storage
 
 
-def read_stream(spark: SparkSession, folder: str, name_glob: str, files_per_batch: int = 1) -> DataFrame:
+# Stored size of the files that one micro-batch reads, if their number is not limited.
+BATCH_BYTES = 1 << 30
+
+
+def read_stream(spark: SparkSession, folder: str, name_glob: str, files_per_batch: int | None = 1) -> DataFrame:
     """A file stream over the table ``name_glob`` in ``folder``.
 
     A table stored as a folder is streamed from that folder.  Otherwise the
     Parquet files of ``folder`` whose names match are.  New files are picked up
-    by later micro-batches, oldest first, ``files_per_batch`` at a time; a file
-    that was read once and is then rewritten under its old name is not.
+    by later micro-batches, oldest first; a file that was read once and is then
+    rewritten under its old name is not.
+
+    A micro-batch takes ``files_per_batch`` files.  If that is None, it takes files up to
+    ``BATCH_BYTES``, so that many small files do not each pay for a batch of their own.
     """
     folder = folder.rstrip("/")
     found = spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/{name_glob}")
     if not any(fnmatch(file.rpartition("/")[2], name_glob) for file in found.inputFiles()):
         folder, name_glob = f"{folder}/{name_glob}", "*"
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(found.schema)
         .option("pathGlobFilter", name_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("latestFirst", "false")
         .parquet(folder)
     )

@@ -54,7 +54,7 @@ def rejected_files(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stream_publish_files(
-    spark: SparkSession, folder: str, name_glob: str, store: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, name_glob: str, store: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Stream drop-file lines into the clean table; return the table so far."""
 

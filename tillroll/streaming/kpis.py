@@ -40,7 +40,7 @@ def current_kpi_summary(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stream_kpi_summary(
-    spark: SparkSession, folder: str, name_glob: str, store: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, name_glob: str, store: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Stream purchase files through the KPI sink; return current KPIs."""
     stream = read_stream(spark, folder, name_glob, files_per_batch).select("customer_id", AMOUNT)
@@ -74,7 +74,7 @@ def stream_filtered_kpis(
     name_glob: str,
     saved_filters: DataFrame,
     store: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Stream purchases through every saved selection; return current KPIs.
 

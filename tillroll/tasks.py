@@ -452,7 +452,7 @@ def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sales_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_folder(spark, "stream_sales_breakdowns", data_dir)
-    return stream_breakdowns.stream_sales_breakdowns(spark, data_dir, "purchases.parquet", store)
+    return stream_breakdowns.stream_sales_breakdowns(spark, data_dir, "purchases.parquet", store, files_per_batch=None)
 
 
 def stream_filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
