@@ -458,7 +458,7 @@ def stream_sales_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_folder(spark, "stream_filtered_kpis", data_dir)
     return stream_kpis.stream_filtered_kpis(
-        spark, data_dir, "purchases.parquet", read_saved_filters(spark, data_dir), store
+        spark, data_dir, "purchases.parquet", read_saved_filters(spark, data_dir), store, files_per_batch=None
     )
 
 
