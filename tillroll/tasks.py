@@ -464,4 +464,4 @@ def stream_filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_folder(spark, "stream_publish_files", data_dir)
-    return stream_files.stream_publish_files(spark, data_dir, "purchase_files.parquet", store)
+    return stream_files.stream_publish_files(spark, data_dir, "purchase_files.parquet", store, files_per_batch=None)
