@@ -11,7 +11,7 @@ from tillroll.plans import storage
 from tillroll.session import job_folder
 
 
-@pytest.mark.parametrize("job", ["stream_sales_breakdowns", "stream_filtered_kpis", "stream_publish_files"])
+@pytest.mark.parametrize("job", ["stream_sales_breakdowns", "stream_filtered_kpis", "stream_publish_files", "stream_kpi_summary"])
 def test_small_files_share_a_batch(spark, tmp_path, job):
     make_purchases(spark, EDGE_ROWS).repartition(3).write.parquet(f"{tmp_path}/purchases.parquet")
     lines_frame(spark, FILES).repartition(3).write.parquet(f"{tmp_path}/purchase_files.parquet")

@@ -447,7 +447,7 @@ def customer_value_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_folder(spark, "stream_kpi_summary", data_dir)
-    return stream_kpis.stream_kpi_summary(spark, data_dir, "purchases.parquet", store)
+    return stream_kpis.stream_kpi_summary(spark, data_dir, "purchases.parquet", store, files_per_batch=None)
 
 
 def stream_sales_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
