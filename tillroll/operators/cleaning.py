@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.spreading import spread_by
+
 
 def latest_purchases(df: DataFrame) -> DataFrame:
     """One row per purchase_id: the copy with the latest ingested_at.
@@ -24,7 +26,7 @@ def latest_purchases(df: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy("purchase_id").orderBy(
         F.col("ingested_at").desc(), *[F.col(c).asc_nulls_last() for c in others]
     )
-    return df.withColumn("__copy", F.row_number().over(latest_first)).where(F.col("__copy") == 1).drop("__copy")
+    return spread_by(df, "purchase_id").withColumn("__copy", F.row_number().over(latest_first)).where(F.col("__copy") == 1).drop("__copy")
 
 
 LATEST_PURCHASES_SQL = """
