@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tillroll.functions import spreading
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, profiling
 
 
 @pytest.fixture()
@@ -21,8 +21,9 @@ def _plan(df) -> str:
     "result",
     [
         lambda df, _: cleaning.latest_purchases(df),
+        lambda df, _: profiling.duplicate_rows(df),
     ],
-    ids=["latest_purchases"],
+    ids=["latest_purchases", "duplicate_rows"],
 )
 def test_tasks_follow_the_rows(edge, filters, monkeypatch, result):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1)

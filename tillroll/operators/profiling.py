@@ -2,7 +2,8 @@
 
 NULL counts for every column come from a single aggregate over one scan and
 are then unpivoted, rather than one scan per column.  Duplicate detection
-groups on every column, combining repeats map-side before the shuffle.
+groups on every column.  Nearly all rows differ, so they are dealt by their
+values before they are grouped, a bounded number to a task.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.spreading import spread_by
 from tillroll.operators.stats import column_statistics
 from tillroll.schema import NUMERIC_COLUMNS, NumericColumn, sql_type_name
 
@@ -59,7 +61,7 @@ def null_counts(df: DataFrame) -> DataFrame:
 def duplicate_groups(df: DataFrame) -> DataFrame:
     """Groups of rows equal on every column (NULL equals NULL) seen twice or more."""
     return (
-        df.groupBy(*df.columns)
+        spread_by(df, *df.columns).groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias("dup_count"))
         .where(F.col("dup_count") > 1)
     )
