@@ -22,8 +22,9 @@ def _plan(df) -> str:
     [
         lambda df, _: cleaning.latest_purchases(df),
         lambda df, _: profiling.duplicate_rows(df),
+        lambda df, _: profiling.data_quality_profile(df),
     ],
-    ids=["latest_purchases", "duplicate_rows"],
+    ids=["latest_purchases", "duplicate_rows", "data_quality_profile"],
 )
 def test_tasks_follow_the_rows(edge, filters, monkeypatch, result):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1)
