@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tillroll.functions import spreading
-from tillroll.operators import cleaning, profiling
+from tillroll.operators import cleaning, profiling, significance
 
 
 @pytest.fixture()
@@ -23,8 +23,9 @@ def _plan(df) -> str:
         lambda df, _: cleaning.latest_purchases(df),
         lambda df, _: profiling.duplicate_rows(df),
         lambda df, _: profiling.data_quality_profile(df),
+        lambda df, _: significance._grouped_orders(df),
     ],
-    ids=["latest_purchases", "duplicate_rows", "data_quality_profile"],
+    ids=["latest_purchases", "duplicate_rows", "data_quality_profile", "order_value_tests"],
 )
 def test_tasks_follow_the_rows(edge, filters, monkeypatch, result):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import plain_name
+from tillroll.functions.spreading import spread_by
 from tillroll.plans.storage import stored
 
 # Width of a 95% confidence interval, in standard errors to each side.
@@ -17,7 +18,9 @@ def _grouped_orders(df: DataFrame) -> DataFrame:
     dimensions = {c: plain_name(c) for c in ("gender", "payment_method")}
     dimensions |= {c: F.when(F.lower(c) == "yes", "yes").otherwise("no") for c in ("discount_applied", "promo_code_used")}
     groups = F.array(*[F.struct(F.lit(name).alias("dimension"), group.alias("grp")) for name, group in dimensions.items()])
-    return df.where("purchase_amount IS NOT NULL").select("customer_id", "purchase_amount", F.inline(groups)).where("grp != ''")
+    orders = df.select("customer_id", "purchase_amount", *dimensions).where("purchase_amount IS NOT NULL")
+    # Dealt by payment method too, so that the orders of one large customer do not meet in one task.
+    return spread_by(orders, "customer_id", "payment_method").select("customer_id", "purchase_amount", F.inline(groups)).where("grp != ''")
 
 
 def order_value_tests(df: DataFrame, min_customers: int = 30) -> DataFrame:
@@ -28,8 +31,9 @@ def order_value_tests(df: DataFrame, min_customers: int = 30) -> DataFrame:
     deviations per customer, over both groups; an order without a customer stands for
     itself.  Groups with fewer than ``min_customers`` known customers are ignored.
 
-    All orders shrink to one row per group and customer before the first shuffle.
-    Orders without a customer shrink to their number, sum and variance.
+    Orders are dealt out a bounded number to a task, and shrink there to a row per group
+    and customer before these are put together.  Orders without a customer shrink to
+    their number, sum and variance.
     """
     customers = stored(
         _grouped_orders(df).groupBy("dimension", "grp", "customer_id").agg(
@@ -53,7 +57,7 @@ def order_value_tests(df: DataFrame, min_customers: int = 30) -> DataFrame:
     )
     # A customer has one row per group here, and two groups share few or many of them.
     shared = (
-        deviations.where("customer_id IS NOT NULL").groupBy("dimension", "customer_id")
+        spread_by(deviations.where("customer_id IS NOT NULL"), "dimension", "customer_id").groupBy("dimension", "customer_id")
         .agg(F.sort_array(F.collect_list(F.struct("grp", "deviation"))).alias("held")).where(F.size("held") > 1)
         .select("dimension", "held", F.explode("held").alias("a")).select("dimension", "a", F.explode("held").alias("b")).where("a.grp < b.grp")
         .groupBy("dimension", F.col("a.grp").alias("group_a"), F.col("b.grp").alias("group_b"))
