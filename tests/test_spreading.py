@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tillroll.functions import spreading
-from tillroll.operators import cleaning, profiling, significance
+from tillroll.operators import cleaning, profiling, selections, significance
 
 
 @pytest.fixture()
@@ -24,8 +24,9 @@ def _plan(df) -> str:
         lambda df, _: profiling.duplicate_rows(df),
         lambda df, _: profiling.data_quality_profile(df),
         lambda df, _: significance._grouped_orders(df),
+        lambda df, filters: selections.filtered_kpis(df, filters),
     ],
-    ids=["latest_purchases", "duplicate_rows", "data_quality_profile", "order_value_tests"],
+    ids=["latest_purchases", "duplicate_rows", "data_quality_profile", "order_value_tests", "filtered_kpis"],
 )
 def test_tasks_follow_the_rows(edge, filters, monkeypatch, result):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1)

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import age_group
+from tillroll.functions.spreading import tasks_for
 from tillroll.operators.kpis import kpis_from_customers
 from tillroll.schema import FILTER_DIMENSIONS, SLICE_DIMENSIONS
 
@@ -96,12 +97,13 @@ def _join_kept(rows: DataFrame, matches: DataFrame, dims: list[str]) -> DataFram
     return rows.join(renamed, cond).drop(*[f"__m_{d}" for d in dims])
 
 
-def selection_matches(combos: DataFrame, constraints: DataFrame, dims: list[str]) -> DataFrame:
+def selection_matches(combos: DataFrame, constraints: DataFrame, dims: list[str], tasks: int = 1) -> DataFrame:
     """(dims..., sel_id) for every distinct combination each selection keeps.
 
     ``combos`` holds distinct values of ``dims``.  Selections with no
     constraint at all keep nothing here; callers that allow them (page
-    slices) treat them as "all rows" separately.
+    slices) treat them as "all rows" separately.  ``tasks`` is the least number of
+    tasks to match them in.
     """
     need = constraints.groupBy("sel_id").agg(F.countDistinct("dimension").alias("need"))
     # Each combination fans out into one row per matching constraint, many
@@ -109,7 +111,7 @@ def selection_matches(combos: DataFrame, constraints: DataFrame, dims: list[str]
     # tasks per core first.  Hash-partitioning on the dimensions also places
     # every hit of a combination in one partition, so counting hits per
     # (combination, selection) needs no further shuffle.
-    spread = combos.repartition(4 * combos.sparkSession.sparkContext.defaultParallelism, *dims)
+    spread = combos.repartition(max(tasks, 4 * combos.sparkSession.sparkContext.defaultParallelism), *dims)
     stacked = spread.select(
         *dims,
         F.inline(
@@ -142,19 +144,22 @@ def kept_totals(df: DataFrame, constraints: DataFrame, dims: list[str]) -> DataF
     combinations, so the join sees aggregates, not rows.
     """
     per_combo = _combination_totals(df, dims)
-    return _join_kept(per_combo, selection_matches(per_combo.select(*dims), constraints, dims), dims)
+    return _join_kept(per_combo, selection_matches(per_combo.select(*dims), constraints, dims, tasks_for(df)), dims)
 
 
 def kept_customer_totals(df: DataFrame, constraints: DataFrame, dims: list[str]) -> DataFrame:
     """(sel_id, customer_id, rows, amount_sum, amount_count) over kept rows.
 
     A row that many selections keep travels once, with the list of their ids.  It
-    is dealt by customer and multiplied only there, where its totals end up.
+    is dealt by customer and multiplied only there, where its totals end up.  The
+    number of tasks follows the rows, as each holds the totals of all its customers.
     """
-    per_combo = _combination_totals(df, dims, ["customer_id"])
-    matches = selection_matches(df.select(*dims).distinct(), constraints, dims)
+    tasks = tasks_for(df)
+    spread_rows = df.select(*dims, "customer_id", AMOUNT).repartition(tasks, *dims, "customer_id")
+    per_combo = _combination_totals(spread_rows, dims, ["customer_id"])
+    matches = selection_matches(df.select(*dims).distinct(), constraints, dims, tasks)
     kept = _join_kept(per_combo, matches.groupBy(*dims).agg(F.collect_list("sel_id").alias("sel_ids")), dims)
-    by_customer = kept.select("customer_id", "sel_ids", "rows", "amount_sum", "amount_count").repartition("customer_id")
+    by_customer = kept.select("customer_id", "sel_ids", "rows", "amount_sum", "amount_count").repartition(tasks, "customer_id")
     return (
         by_customer.withColumn("sel_id", F.explode("sel_ids"))
         .groupBy("sel_id", "customer_id")
