@@ -3,12 +3,13 @@
 NULL counts for every column come from a single aggregate over one scan and
 are then unpivoted, rather than one scan per column.  Duplicate detection
 groups on every column.  Nearly all rows differ, so they are dealt by their
-values before they are grouped, a bounded number to a task.
+values before they are grouped, a bounded number to a task.  Where repeated
+rows are only counted, a digest travels in place of each row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +68,30 @@ def duplicate_groups(df: DataFrame) -> DataFrame:
     )
 
 
+def _digest_text(field: T.StructField) -> Column:
+    """The value as text, with its length before it; ``-`` for NULL.
+
+    Two values have one text only if grouping takes them as equal: -0.0 equals 0.0, and
+    an instant is its microseconds, as clock times come twice when summer time ends.
+    """
+    value = F.col(field.name)
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        value = value.cast("double") + F.lit(0.0)
+    elif isinstance(field.dataType, T.TimestampType):
+        value = F.unix_micros(value)
+    elif isinstance(field.dataType, T.BinaryType):
+        value = F.hex(value)
+    text = value.cast("string")
+    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+
+def row_digests(df: DataFrame) -> DataFrame:
+    """``row_digest``, the SHA-256 of each row, beside its nested columns, which the digest leaves out."""
+    nested = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+    texts = [_digest_text(f) for f in df.schema.fields if f.name not in nested]
+    return df.select(F.unhex(F.sha2(F.concat(F.lit(""), *texts), 256)).alias("row_digest"), *nested)
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Every repeated row with its number of copies, most repeated first."""
     return duplicate_groups(df).orderBy(F.col("dup_count").desc())
@@ -79,7 +104,7 @@ def data_quality_profile(df: DataFrame, columns: list[NumericColumn] = NUMERIC_C
     nulls_wide = _null_count_row(df)
     table_size = nulls_wide.select(F.col("__rows").cast("bigint").alias("row_count"))
     nulls = nulls_wide.drop("__rows").unpivot([], df.columns, "column_name", "null_count")
-    dups = duplicate_groups(df).agg(F.count(F.lit(1)).alias("duplicate_groups"))
+    dups = duplicate_groups(row_digests(df)).agg(F.count(F.lit(1)).alias("duplicate_groups"))
     numeric = [c for c in columns if c.column in df.columns]
     stats = column_statistics(df, numeric).select(
         "column_name",
