@@ -6,6 +6,7 @@ import pytest
 
 from tillroll.functions import spreading
 from tillroll.operators import cleaning, profiling, selections, significance
+from tillroll.plans import report
 
 
 @pytest.fixture()
@@ -25,8 +26,16 @@ def _plan(df) -> str:
         lambda df, _: profiling.data_quality_profile(df),
         lambda df, _: significance._grouped_orders(df),
         lambda df, filters: selections.filtered_kpis(df, filters),
+        lambda df, filters: report.dashboard_panels(df, filters),
+    ],
+    ids=[
+        "latest_purchases",
+        "duplicate_rows",
+        "data_quality_profile",
+        "order_value_tests",
+        "filtered_kpis",
+        "dashboard_refresh",
     ],
-    ids=["latest_purchases", "duplicate_rows", "data_quality_profile", "order_value_tests", "filtered_kpis"],
 )
 def test_tasks_follow_the_rows(edge, filters, monkeypatch, result):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1)
